@@ -6,10 +6,14 @@ per stored value, as a ledger would store it.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HUNDREDTH = F.lit(0.01).cast("decimal(3,2)")
+
+def _hundredth() -> Column:
+    return F.lit(Decimal("0.01"))
 
 
 def line_amount(price: Column, quantity: Column) -> Column:
@@ -19,7 +23,7 @@ def line_amount(price: Column, quantity: Column) -> Column:
 
 def percent_of(amount: Column, percent: Column) -> Column:
     """amount * percent / 100, exact (multiplying by 0.01 keeps every digit)."""
-    return amount * percent * HUNDREDTH
+    return amount * percent * _hundredth()
 
 
 def round_money(value: Column, scale: int = 2) -> Column:
