@@ -23,6 +23,6 @@ def is_json(col: Column) -> Column:
 
 def strip_code_fence(col: Column) -> Column:
     """Remove a leading ```/```json fence line and a trailing ``` line, then trim."""
-    no_head = F.regexp_replace(col, r"^\s*```[A-Za-z]*[ \t]*\r?\n?", "")
+    no_head = F.regexp_replace(col, r"^\s*```(?:json)?[ \t]*\r?\n?", "")
     no_tail = F.regexp_replace(no_head, r"\r?\n?[ \t]*```\s*$", "")
     return F.trim(no_tail)
