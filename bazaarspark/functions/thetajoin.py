@@ -42,8 +42,7 @@ def like_pattern(col: Column) -> Column:
     A backslash before an ordinary character is dropped (Spark rejects such
     an escape) and a trailing lone backslash is removed.
     """
-    cleaned = F.regexp_replace(col, r"\\(?![%_\\])", "")
-    cleaned = F.regexp_replace(cleaned, r"(?<!\\)\\$", "")
+    cleaned = F.regexp_replace(col, r"(\\[\\%_])|\\", "$1")
     return F.concat(F.lit("%"), cleaned, F.lit("%"))
 
 
@@ -68,3 +67,30 @@ def contains_join(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_
         F.contains(F.col("_lt"), F.col("_lp")))
     joined = theta_join(lowered, pats, cond, max_broadcast_rows)
     return joined.select(*keep, pattern_col)
+
+
+def word_contains_join(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
+                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``contains_join`` that compares most patterns with words instead of whole texts.
+
+    A pattern made only of ASCII letters and digits can occur in a text only
+    inside a maximal run of such characters. Those patterns are therefore
+    matched against the distinct runs of all texts (a vocabulary of short
+    strings) and joined back to the texts holding each run by equality;
+    only the remaining patterns (with spaces, punctuation, wildcards or other
+    scripts) are tested against whole texts. The result is the same pairs.
+    """
+    keep = [c for c in texts.columns if c != text_col]
+    pats = (patterns.select(pattern_col)
+                    .filter(F.col(pattern_col).isNotNull() & (F.col(pattern_col) != "")).distinct()
+                    .withColumn("_lp", F.lower(pattern_col)))
+    simple = F.col("_lp").rlike("^[a-z0-9]+$")
+    runs = (texts.select(*keep, F.explode(F.split(F.lower(text_col), "[^a-z0-9]+")).alias("_run"))
+                 .filter(F.col("_run") != "").distinct())
+    vocabulary = runs.select("_run").distinct()
+    word_pats = pats.filter(simple).select(pattern_col, "_lp")
+    run_hits = theta_join(vocabulary, word_pats, F.contains(F.col("_run"), F.col("_lp")), max_broadcast_rows)
+    by_word = runs.join(run_hits.select("_run", pattern_col), "_run").select(*keep, pattern_col)
+    by_text = contains_join(texts, text_col, pats.filter(~simple).select(pattern_col), pattern_col,
+                            max_broadcast_rows)
+    return by_word.unionByName(by_text).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
 # handling, zone-less timestamps read as TIMESTAMP_NTZ and no web UI.
@@ -43,6 +43,27 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, SESSION_CONF[key])
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint directory, set to a private folder only when none is named."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="bazaarspark-ckpt-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
+    return base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint directory and read it back.
+
+    Used where an expensive intermediate feeds several jobs: its lineage is
+    cut, it is computed once, and the files survive the loss of any executor.
+    """
+    path = shared_work_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
@@ -52,11 +73,7 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     session names none (local runs and tests) is a private temporary folder
     created and registered as the checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="bazaarspark-ckpt-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" in base:
