@@ -19,12 +19,8 @@ Snapshots are the stored tables plus the accumulated deltas, read on demand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaarspark.functions.jsontext import is_json
 from bazaarspark.operators import orders as order_ops
@@ -153,51 +149,41 @@ def read_event_log(spark: SparkSession, out_dir: str) -> DataFrame:
         "event_id", "received_at", "event_type", "payment_intent_id", "created_at", "order_id", "unknown_intent")
 
 
-INTENT_STATE_SCHEMA = "event_ids array<string>, received array<timestamp_ntz>, succeeded array<boolean>"
 INTENT_OUTPUT_SCHEMA = ("payment_intent_id string, status string, event_count long, "
-                        "last_received_at timestamp_ntz, first_success_at timestamp_ntz, "
-                        "newly_succeeded boolean, first_success_moved boolean")
+                        "last_received_at timestamp_ntz, first_success_at timestamp_ntz")
 
 
-def _track_intent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one intent's new deliveries into its event set and emit its current status.
+def intent_status(events: DataFrame) -> DataFrame:
+    """Per intent: status, distinct event count, last event time and first success time.
 
-    Each event counts once, at its earliest delivery; the last event by
-    (received_at, event_id) decides the status. The state is one intent's
-    events, a handful of rows.
+    Works on a batch or a stream of acting deliveries. Each intent's distinct
+    deliveries (a handful per payment) are collected in one aggregate; each
+    event then counts once, at its earliest delivery, and the last event by
+    (received_at, event_id) decides the status. On a stream the aggregate is
+    Spark's own checkpointed state, updated incrementally per micro-batch.
     """
-    events: dict[str, tuple] = {}
-    if state.exists:
-        ids, received, succeeded = state.get
-        events = {i: (pd.Timestamp(r), bool(s)) for i, r, s in zip(ids, received, succeeded)}
-    before = min((r for r, s in events.values() if s), default=None)
-    for pdf in batches:
-        for eid, r, typ in zip(pdf["event_id"], pdf["received_at"], pdf["event_type"]):
-            r = pd.Timestamp(r)
-            if eid not in events or r < events[eid][0]:
-                events[eid] = (r, typ == SUCCEEDED)
-    ordered = sorted(events.items(), key=lambda kv: (kv[1][0], kv[0]))
-    state.update(([k for k, _ in ordered], [v[0].to_pydatetime() for _, v in ordered],
-                  [v[1] for _, v in ordered]))
-    last_id, (last_at, last_ok) = ordered[-1]
-    after = min((r for r, s in events.values() if s), default=None)
-    yield pd.DataFrame({
-        "payment_intent_id": [key[0]],
-        "status": ["Paid" if last_ok else "Failed"],
-        "event_count": [len(events)],
-        "last_received_at": [last_at],
-        "first_success_at": [after],
-        "newly_succeeded": [before is None and after is not None],
-        "first_success_moved": [before is not None and after is not None and after < before],
-    })
+    deliveries = events.select("payment_intent_id", "event_id", "received_at",
+                               (F.col("event_type") == SUCCEEDED).alias("ok"))
+    grouped = deliveries.groupBy("payment_intent_id").agg(
+        F.collect_set(F.struct("event_id", "received_at", "ok")).alias("_d"))
+    # Sorted by event id, then time: an event's earliest delivery is the first of its run.
+    ordered = F.array_sort("_d")
+    firsts = F.filter(ordered, lambda x, i: (i == 0) | (F.element_at(ordered, i)["event_id"] != x["event_id"]))
+    staged = grouped.select("payment_intent_id", firsts.alias("_e"))
+    last = F.array_max(F.transform("_e", lambda x: F.struct(x["received_at"].alias("t"), x["event_id"].alias("id"),
+                                                             x["ok"].alias("ok"))))
+    successes = F.transform(F.filter("_e", lambda x: x["ok"]), lambda x: x["received_at"])
+    return staged.select(
+        "payment_intent_id",
+        F.when(last["ok"], F.lit("Paid")).otherwise(F.lit("Failed")).alias("status"),
+        F.size("_e").cast("long").alias("event_count"),
+        last["t"].alias("last_received_at"),
+        F.array_min(successes).alias("first_success_at"))
 
 
 def intent_updates(stream: DataFrame) -> DataFrame:
     """Streaming per-intent status updates from raw deliveries (update mode, no expiry)."""
-    events = acting(decode_events(stream)).select("payment_intent_id", "event_id", "received_at", "event_type")
-    return (events.groupBy("payment_intent_id")
-                  .applyInPandasWithState(_track_intent, INTENT_OUTPUT_SCHEMA, INTENT_STATE_SCHEMA, "update",
-                                          GroupStateTimeout.NoTimeout))
+    return intent_status(acting(decode_events(stream)))
 
 
 def run_intent_status(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -219,14 +205,15 @@ def read_intent_status(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFrame], out_dir: str,
                 checkpoint: str) -> None:
-    """Apply the webhook stream to the shop tables, publishing per-batch deltas.
+    """Apply the webhook stream to the shop tables, publishing per-batch changes.
 
     ``tables`` holds the stored payments, shop_orders, order_items, products
-    and vendor_accounts. Per batch: the intent status updates; orders that
-    were Pending and whose intent got its first success (finalized once,
-    paid at the first success's delivery time, corrected if an earlier
-    delivery of a success turns up later); the stock those orders take; and
-    their vendor sales. Each goes to its own partition named by the batch id.
+    and vendor_accounts. Per batch, into partitions named by the batch id:
+    the updated intent statuses; the orders that were Pending and whose
+    intent has a success, with the first success's delivery time as paid
+    time; and the vendor sales of those orders' lines. Stock and balances
+    are derived on read from the set of finalized orders, so an order
+    touched again by later deliveries is still applied once.
     """
     payments, orders = tables["payments"], tables["shop_orders"]
     pending = orders.filter(F.col("order_status") == "Pending").select(F.col("id").alias("order_id"))
@@ -236,15 +223,11 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
         # The batch feeds several writes; keep it instead of recomputing the state update.
         batch = batch.persist()
         _write_batch(batch, f"{out_dir}/intent_status", batch_id)
-        succeeded = (batch.filter(F.col("newly_succeeded") | F.col("first_success_moved"))
-                          .join(intents, "payment_intent_id").join(pending, "order_id", "left_semi"))
-        _write_batch(succeeded.select("order_id", F.col("first_success_at").alias("paid_at")),
-                     f"{out_dir}/finalized", batch_id)
-        new_orders = succeeded.filter(F.col("newly_succeeded")).select("order_id").distinct()
-        stock = order_ops.deplete_stock(tables["products"], tables["order_items"], new_orders)["result"]
-        _write_batch(stock.select("product_id", "ordered", "stock_before", "oversold_units"),
-                     f"{out_dir}/stock_moves", batch_id)
-        finalized_orders = (orders.join(new_orders.withColumnRenamed("order_id", "id"), "id", "left_semi")
+        finalized = (batch.filter(F.col("first_success_at").isNotNull())
+                          .join(intents, "payment_intent_id").join(pending, "order_id", "left_semi")
+                          .select("order_id", F.col("first_success_at").alias("paid_at")))
+        _write_batch(finalized, f"{out_dir}/finalized", batch_id)
+        finalized_orders = (orders.join(finalized.select(F.col("order_id").alias("id")), "id", "left_semi")
                                   .withColumn("order_status", F.lit("Processing")))
         sales = vendor_ops.vendor_sales(tables["order_items"], finalized_orders, tables["products"],
                                         tables["vendor_accounts"])
@@ -258,19 +241,22 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
 
 
 FINALIZED_SCHEMA = "order_id bigint, paid_at timestamp_ntz"
-STOCK_MOVE_SCHEMA = "product_id bigint, ordered bigint, stock_before int, oversold_units bigint"
 VENDOR_SALE_SCHEMA = ("order_item_id bigint, vendor_id bigint, order_id bigint, product_id bigint, quantity int, "
                       "sale_amount decimal(12,2), commission_rate decimal(5,2), commission_amount decimal(12,2), "
                       "vendor_earnings decimal(12,2), payout_status string, sale_date timestamp_ntz")
 
 
 def webhook_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Current payments, orders, products and vendor balances: stored tables plus stream deltas."""
+    """Current payments, orders, products, vendor sales and balances: stored tables plus stream changes.
+
+    Also ``stock`` (per product: units ordered by finalized orders, stock
+    before and after, oversold units).
+    """
     status = read_intent_status(spark, out_dir)
     finalized = latest_by_key(_empty_parts(spark, f"{out_dir}/finalized", FINALIZED_SCHEMA), "order_id")
-    moves = (_empty_parts(spark, f"{out_dir}/stock_moves", STOCK_MOVE_SCHEMA)
-             .groupBy("product_id").agg(F.sum("ordered").alias("taken")))
-    sales = _empty_parts(spark, f"{out_dir}/vendor_sales", VENDOR_SALE_SCHEMA).drop("batch_id")
+    # A line's sale rows from different batches are identical but for the batch id.
+    sales = (_empty_parts(spark, f"{out_dir}/vendor_sales", VENDOR_SALE_SCHEMA)
+             .dropDuplicates(["order_item_id"]).drop("batch_id"))
     payments = (tables["payments"].join(status.select("payment_intent_id", F.col("status").alias("_s")),
                                         "payment_intent_id", "left")
                                   .withColumn("payment_status", F.coalesce("_s", "payment_status")).drop("_s"))
@@ -279,12 +265,10 @@ def webhook_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataF
               .withColumn("order_status", F.when(F.col("_paid").isNotNull(), F.lit("Processing"))
                           .otherwise(F.col("order_status")))
               .withColumn("paid_at", F.coalesce("_paid", "paid_at")).drop("_paid"))
-    products = (tables["products"].join(moves.withColumnRenamed("product_id", "id"), "id", "left")
-                .withColumn("stock", F.greatest(F.col("stock") - F.coalesce("taken", F.lit(0)), F.lit(0))
-                            .cast("int")).drop("taken"))
+    stock = order_ops.deplete_stock(tables["products"], tables["order_items"], finalized.select("order_id"))
     balances = vendor_ops.vendor_balances(tables["vendor_accounts"], sales)
-    return {"payments": payments, "shop_orders": orders, "products": products, "vendor_balances": balances,
-            "vendor_sales": sales, "intent_status": status}
+    return {"payments": payments, "shop_orders": orders, "products": stock["products"], "stock": stock["result"],
+            "vendor_balances": balances, "vendor_sales": sales, "intent_status": status}
 
 
 def webhook_result(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
