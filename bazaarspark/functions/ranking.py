@@ -2,9 +2,10 @@
 
 A plain ``row_number()`` over an unpartitioned window moves every row into a
 single partition. ``global_position`` instead range-partitions by the sort key,
-numbers rows inside each sorted partition and adds the row counts of the
-partitions before it. Only the per-partition counts (one row per partition, a
-proven bound) are combined in one place and broadcast back.
+numbers rows inside each sorted partition, stores that numbering in the
+shared checkpoint folder, and adds the row counts of the partitions before
+it. Only the per-partition counts (one row per partition, a proven bound)
+are combined in one place and broadcast back.
 
 ``position_within`` does the same for ranks inside a group, so that one key
 holding a large share of all rows is still split across many tasks.
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarspark.session import checkpointed
+
 _PID, _MID, _N, _OFF, _TOT, _GPOS, _FIRST = (
     "_rk_pid", "_rk_mid", "_rk_n", "_rk_off", "_rk_total", "_rk_gpos", "_rk_first")
 
@@ -33,10 +36,12 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     With ``total`` set, the row count of the whole DataFrame is added too.
     """
     order = list(order)
-    tagged = (df.repartitionByRange(_partitions(df), *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PID, F.spark_partition_id())
-                .withColumn(_MID, F.monotonically_increasing_id()))
+    # The numbering is written once and both branches below read it: recomputing the
+    # range shuffle could sample other bounds or be coalesced differently.
+    tagged = checkpointed(df.repartitionByRange(_partitions(df), *order)
+                            .sortWithinPartitions(*order)
+                            .withColumn(_PID, F.spark_partition_id())
+                            .withColumn(_MID, F.monotonically_increasing_id()))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     # One row per partition: a tiny, bounded table, so a global window is fine.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
