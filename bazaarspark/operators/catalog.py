@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bazaarspark.functions.ranking import global_position, page_of, top_k, top_k_per_key
 from bazaarspark.functions.rules import paid
 from bazaarspark.functions.text import contains_pattern
+from bazaarspark.operators.promotions import flash_sale_at
 
 SORTABLE = ("price", "ratings", "name", "created_at", "stock", "total_sold")
 
@@ -171,3 +172,39 @@ def related_products(products: DataFrame, reviews: DataFrame, k: int = 8) -> Dat
     ranked = top_k_per_key(pairs, ["product_id"], [F.col("leader_rank").asc()], k)
     return with_review_count(ranked, reviews, "related_id").select(
         "product_id", "position", "related_id", "ratings", "review_count")
+
+
+def product_documents(products: DataFrame, reviews: DataFrame, users: DataFrame, flash_sales: DataFrame,
+                      as_of: dt.datetime, recent: int = 20) -> DataFrame:
+    """Product page documents: the product, its newest reviews with reviewer, and the sale running now.
+
+    ``recent_reviews`` holds up to ``recent`` newest reviews (created_at,
+    then id, descending) with the reviewer's id, name and avatar; it is empty,
+    never NULL, when there are none. ``review_count`` counts all reviews.
+    ``active_flash_sale`` is the active sale with start <= as_of <= end
+    (earliest end, then lowest id), NULL when none runs.
+    """
+    reviewer = users.select(F.col("id").alias("user_id"),
+                            F.struct(F.col("id"), F.col("name"), F.col("avatar")).alias("reviewer"))
+    newest = top_k_per_key(reviews, ["product_id"], [F.col("created_at").desc_nulls_first(), F.col("id").desc()],
+                           recent, "_n")
+    item = F.struct(F.col("_n"), F.col("id").alias("review_id"), "rating", "comment", "images", "created_at",
+                    "reviewer")
+    nested = (newest.join(reviewer, "user_id", "left").groupBy("product_id")
+                    .agg(F.sort_array(F.collect_list(item)).alias("_items"))
+                    .select(F.col("product_id").alias("id"),
+                            F.transform("_items", lambda x: x.dropFields("_n")).alias("recent_reviews")))
+    probes = products.select(F.col("id").alias("product_id"), F.lit(as_of).cast("timestamp_ntz").alias("at"))
+    sale = (flash_sale_at(probes, flash_sales, "product_id", "at")
+            .select(F.col("product_id").alias("id"),
+                    F.when(F.col("flash_sale_id").isNotNull(),
+                           F.struct("flash_sale_id", "discount_percent", "end_time")).alias("active_flash_sale")))
+    empty = F.array().cast("array<struct<review_id:bigint,rating:decimal(3,2),comment:string,"
+                           "images:array<struct<url:string,public_id:string>>,created_at:timestamp_ntz,"
+                           "reviewer:struct<id:bigint,name:string,avatar:struct<url:string,public_id:string>>>>")
+    docs = (with_review_count(products.select("id", "name", "description", "price", "category", "ratings", "images",
+                                              "stock", "vendor_id", "created_at"), reviews)
+            .join(nested, "id", "left").join(sale, "id", "left")
+            .withColumn("recent_reviews", F.coalesce("recent_reviews", empty)))
+    return docs.select("id", "name", "description", "price", "category", "ratings", "images", "stock", "vendor_id",
+                       "created_at", "review_count", "recent_reviews", "active_flash_sale")
