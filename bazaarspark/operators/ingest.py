@@ -50,6 +50,16 @@ def validate_table(name: str, df: DataFrame, as_of) -> dict[str, DataFrame]:
     return quality.split_clean(df, table_rules(name, df, as_of))
 
 
+def tag_quality(name: str, df: DataFrame, as_of) -> DataFrame:
+    """Conform an extract and add ``quality`` ('clean' or 'quarantine') and its ``broken_rules``."""
+    if name == "products":
+        df = conform_products(df)
+    broken = F.transform(F.array_compact(F.array(*table_rules(name, df, as_of))), lambda v: v["rule"])
+    return (df.withColumn("broken_rules", broken)
+              .withColumn("quality", F.when(F.size("broken_rules") == 0, F.lit("clean"))
+                          .otherwise(F.lit("quarantine"))))
+
+
 def ingest_products(feed: DataFrame) -> DataFrame:
     """Admit new product listings.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarspark.operators.dashboard import month_of
-from bazaarspark.operators.ingest import union_all, validate_table
+from bazaarspark.operators.ingest import tag_quality, union_all
 from bazaarspark.plans.dashboard import AS_OF
 from bazaarspark.session import shared_work_dir
 from bazaarspark.sources.constraints import KEYED_TABLES
@@ -44,23 +44,26 @@ FROM shop_orders GROUP BY 1
 
 def ingest_shop_tables(spark: SparkSession, source_dir: str, target: str,
                        as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Read every extract with its schema, conform, validate and publish clean and quarantined rows.
+    """Read every extract with its schema, conform, validate and publish it with its bad rows set apart.
 
-    Returns per table: rows read, rows published clean and rows quarantined,
-    counted from what was written.
+    Each table is published once as a new version partitioned by ``quality``
+    ('clean' or 'quarantine', the latter with the names of its broken
+    rules), so readers of clean rows prune the quarantine away. Returns per
+    table: rows read, rows published clean and rows quarantined, counted from
+    what was written.
     """
     report = []
     for name in KEYED_TABLES:
         raw = read_table(spark, source_dir, name)
-        parts = validate_table(name, raw, as_of)
-        publish(parts["clean"], f"{target}/clean", name)
-        publish(parts["quarantine"], f"{target}/quarantine", name)
-        clean = read_current(spark, f"{target}/clean", name)
-        held = read_current(spark, f"{target}/quarantine", name)
-        report.append(raw.agg(F.count(F.lit(1)).alias("rows_read"))
-                         .crossJoin(clean.agg(F.count(F.lit(1)).alias("rows_clean")))
-                         .crossJoin(held.agg(F.count(F.lit(1)).alias("rows_quarantined")))
-                         .select(F.lit(name).alias("table_name"), "rows_read", "rows_clean", "rows_quarantined"))
+        tagged = tag_quality(name, raw, as_of)
+        publish(tagged, target, name, partition_by=["quality"])
+        written = read_current(spark, target, name)
+        counts = written.groupBy().agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("quality") == "clean").alias("rows_clean"),
+            F.count_if(F.col("quality") == "quarantine").alias("rows_quarantined"))
+        report.append(counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_clean",
+                                    "rows_quarantined"))
     return union_all(report)
 
 
