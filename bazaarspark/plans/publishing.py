@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ FROM shop_orders GROUP BY 1
 
 
 def ingest_shop_tables(spark: SparkSession, source_dir: str, target: str,
-                       as_of: dt.datetime = AS_OF) -> DataFrame:
+                       as_of: dt.datetime = AS_OF, max_parallel_tables: int = 4) -> DataFrame:
     """Read every extract with its schema, conform, validate and publish it with its bad rows set apart.
 
     Each table is published once as a new version partitioned by ``quality``
@@ -52,18 +53,19 @@ def ingest_shop_tables(spark: SparkSession, source_dir: str, target: str,
     table: rows read, rows published clean and rows quarantined, counted from
     what was written.
     """
-    report = []
-    for name in KEYED_TABLES:
+    def one(name: str) -> DataFrame:
         raw = read_table(spark, source_dir, name)
-        tagged = tag_quality(name, raw, as_of)
-        publish(tagged, target, name, partition_by=["quality"])
+        publish(tag_quality(name, raw, as_of), target, name, partition_by=["quality"])
         written = read_current(spark, target, name)
         counts = written.groupBy().agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(F.col("quality") == "clean").alias("rows_clean"),
             F.count_if(F.col("quality") == "quarantine").alias("rows_quarantined"))
-        report.append(counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_clean",
-                                    "rows_quarantined"))
+        return counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_clean", "rows_quarantined")
+
+    # The tables are independent: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max_parallel_tables) as pool:
+        report = list(pool.map(one, KEYED_TABLES))
     return union_all(report)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POINTER_SCHEMA = "version string, published_at timestamp_ntz, rows long"
+POINTER_SCHEMA = "version string, published_at timestamp_ntz"
 
 
 def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None,
@@ -35,10 +35,8 @@ def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
-    rows = spark.read.parquet(path).count()
-    pointer = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows)], POINTER_SCHEMA)
+    pointer = df.sparkSession.createDataFrame(
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], POINTER_SCHEMA)
     pointer.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{name}/_pointers")
     return path
 
