@@ -2,9 +2,9 @@
 
 A plain ``row_number()`` over an unpartitioned window moves every row into a
 single partition. ``global_position`` instead range-partitions by the sort key,
-numbers rows inside each sorted partition, stores that numbering in the
-shared checkpoint folder, and adds the row counts of the partitions before
-it. Only the per-partition counts (one row per partition, a proven bound)
+numbers rows inside each sorted partition, keeps that numbering so that
+every reader sees the same shuffle, and adds the row counts of the
+partitions before it. Only the per-partition counts (one row per partition, a proven bound)
 are combined in one place and broadcast back.
 
 ``position_within`` does the same for ranks inside a group, so that one key
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarspark.session import checkpointed
+from bazaarspark.session import reused
 
 _PID, _MID, _N, _OFF, _TOT, _GPOS, _FIRST = (
     "_rk_pid", "_rk_mid", "_rk_n", "_rk_off", "_rk_total", "_rk_gpos", "_rk_first")
@@ -36,9 +36,9 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     With ``total`` set, the row count of the whole DataFrame is added too.
     """
     order = list(order)
-    # The numbering is written once and both branches below read it: recomputing the
-    # range shuffle could sample other bounds or be coalesced differently.
-    tagged = checkpointed(df.repartitionByRange(_partitions(df), *order)
+    # Both branches below must read one range shuffle: a second one would sample other
+    # bounds (and could be coalesced differently), so the numbered rows are kept.
+    tagged = reused(df.repartitionByRange(_partitions(df), *order)
                             .sortWithinPartitions(*order)
                             .withColumn(_PID, F.spark_partition_id())
                             .withColumn(_MID, F.monotonically_increasing_id()))

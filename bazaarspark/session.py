@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
@@ -64,6 +65,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Keep ``df`` (memory, spilling to disk) because several branches of one job read it.
+
+    Every branch then reads the same partitions: a lost block is recomputed
+    from the same lineage, including the same shuffle dependencies, so the
+    branches never see two different computations of ``df``. Blocks are
+    evicted least-recently-used under memory pressure.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
