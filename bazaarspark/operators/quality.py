@@ -9,6 +9,7 @@ NULL passes, except the *_missing rules that test for NULL itself.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,31 +93,41 @@ def split_clean(df: DataFrame, rules: list[Column]) -> dict[str, DataFrame]:
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate primary or unique keys and orphaned references, one row per offending value.
 
-    Children are aggregated to one row per referencing value before the
-    anti-join with the parent keys. NULL keys never collide and are never
-    orphans.
+    Each table is scanned once: its key and reference columns become
+    (table, column, value) rows. All duplicate checks are then one aggregate;
+    all orphan checks are one aggregate of the referencing values and one
+    anti-join with the union of parent keys. NULL keys never collide and are
+    never orphans. Values are compared as text, which is exact for the
+    integer and text keys involved.
     """
-    parts = []
+    unique_cols: dict[str, list[str]] = {}
     for table, column in [(t, "id") for t in KEYED_TABLES] + list(UNIQUE_COLUMNS):
-        if table not in tables:
-            continue
-        parts.append(tables[table].filter(F.col(column).isNotNull())
-                                  .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-                                  .filter(F.col("row_count") > 1)
-                                  .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                          F.lit("duplicate").alias("kind"),
-                                          F.col(column).cast("string").alias("key_value"), "row_count"))
+        if table in tables:
+            unique_cols.setdefault(table, []).append(column)
+    ref_cols: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in ORPHAN_CHECKS:
-        if child not in tables or parent not in tables:
-            continue
-        parent_keys = tables[parent].select(F.col("id").alias(column)).filter(F.col(column).isNotNull())
-        parts.append(tables[child].filter(F.col(column).isNotNull())
-                                  .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-                                  .join(parent_keys, column, "left_anti")
-                                  .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                                          F.lit("orphan").alias("kind"),
-                                          F.col(column).cast("string").alias("key_value"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if child in tables and parent in tables:
+            ref_cols.setdefault(child, []).append((column, parent))
+
+    def triples(table: str, items: list[tuple[str, str | None]]) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(p).cast("string").alias("parent"),
+                                   F.col(c).cast("string").alias("key_value")) for c, p in items])
+        return (tables[table].select(F.explode(cells).alias("x"))
+                             .select(F.lit(table).alias("table_name"), "x.*")
+                             .filter(F.col("key_value").isNotNull()))
+
+    values = reduce(DataFrame.unionByName,
+                    [triples(t, [(c, None) for c in cols]) for t, cols in unique_cols.items()])
+    dups = (values.groupBy("table_name", "column_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+                  .filter(F.col("row_count") > 1)
+                  .select("table_name", "column_name", F.lit("duplicate").alias("kind"), "key_value", "row_count"))
+    refs = reduce(DataFrame.unionByName, [triples(t, items) for t, items in ref_cols.items()])
+    parents = {p for items in ref_cols.values() for _, p in items}
+    parent_keys = reduce(DataFrame.unionByName, [
+        tables[p].select(F.lit(p).alias("parent"), F.col("id").cast("string").alias("key_value"))
+                 .filter(F.col("key_value").isNotNull()) for p in sorted(parents)]).distinct()
+    orphans = (refs.groupBy("table_name", "column_name", "parent", "key_value")
+                   .agg(F.count(F.lit(1)).alias("row_count"))
+                   .join(parent_keys, ["parent", "key_value"], "left_anti")
+                   .select("table_name", "column_name", F.lit("orphan").alias("kind"), "key_value", "row_count"))
+    return dups.unionByName(orphans)

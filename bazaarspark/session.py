@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     cut, it is computed once, and the files survive the loss of any executor.
     """
     path = shared_work_dir(df.sparkSession, "stage")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -77,18 +77,14 @@ def reused(df: DataFrame) -> DataFrame:
 
 
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+    """A fresh, unique path under the cluster's shared checkpoint directory.
 
-    Jobs that cut lineage or keep streaming state write there, because
-    executors may be lost and a machine-local folder would go with them.
-    The directory named by ``spark.checkpoint.dir`` is used; only when the
+    Jobs that stage data or keep streaming state write there, because
+    executors may be lost and a machine-local folder would go with them. The
+    directory named by ``spark.checkpoint.dir`` is used; only when the
     session names none (local runs and tests) is a private temporary folder
-    created and registered as the checkpoint directory.
+    registered. The path is not created here: Spark's writers create it on
+    whatever file system the directory lives on.
     """
     base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{purpose}-{os.urandom(6).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{purpose}-", dir=base)
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
