@@ -1,6 +1,6 @@
 """Intent matching and re-ranking agree with a direct Python reading of the rules.
 
-The reference below walks every logged query and every product one by one,
+The direct reading below walks every logged query and every product one by one,
 exactly as the rules read: soft match if any term is contained (ILIKE, with
 % and _ as wildcards) in the name, description, category or specification
 text; hard match on the price range, minimum rating and stock for
@@ -56,7 +56,7 @@ class _Neg:
         return self.v == other.v
 
 
-def reference_matches(intents, products):
+def direct_matches(intents, products):
     out = set()
     for q in intents:
         patterns = [_like_regex(t) for t in q["terms"] if t]
@@ -107,9 +107,9 @@ def matched(spark, sf001):
     return plans.match_intents_job(spark, sf001).collect()
 
 
-def test_match_intents_matches_reference(matched, intents, catalog):
+def test_match_intents_matches_direct_reading(matched, intents, catalog):
     got = {(r.query_id, r.tier, r.position, r.product_id) for r in matched}
-    assert got == reference_matches(intents, catalog)
+    assert got == direct_matches(intents, catalog)
 
 
 def _ranking(reply):
@@ -128,7 +128,7 @@ def _ranking(reply):
     return value
 
 
-def test_apply_ranking_matches_reference(spark, sf001, matched):
+def test_apply_ranking_matches_direct_reading(spark, sf001, matched):
     replies = {}
     for r in pq.read_table(table_path(sf001, "search_queries")).to_pylist():
         replies.setdefault(r["query_id"], r["ranking_reply"])
