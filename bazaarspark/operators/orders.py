@@ -256,3 +256,22 @@ def order_notifications(orders: DataFrame, users: DataFrame, order_items: DataFr
                           F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
                           F.coalesce("items_amount", F.lit(0)).cast("decimal(22,2)").alias("items_amount"),
                           "total_price"))
+
+
+def return_notifications(returns: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Outbox rows for return requests and decisions whose customer is known.
+
+    ``kind`` is 'return_requested' for a Pending return and 'return_' plus the
+    lower-cased decision otherwise; the short id is the order's; the refund
+    is given only when above 0.
+    """
+    people = users.select(F.col("id").alias("user_id"), F.col("email").alias("recipient_email"),
+                          F.col("name").alias("recipient_name"))
+    totals = orders.select(F.col("id").alias("order_id"), "total_price")
+    kind = F.when(F.col("status") == "Pending", F.lit("return_requested")).otherwise(
+        F.concat(F.lit("return_"), F.lower("status")))
+    return (returns.join(people, "user_id").join(totals, "order_id", "left")
+                   .select("return_id", "order_id", kind.alias("kind"), "recipient_email", "recipient_name",
+                           F.upper(F.substring(F.col("order_id").cast("string"), 1, 8)).alias("short_id"),
+                           "status", F.when(F.col("refund_amount") > 0, F.col("refund_amount")).alias("refund"),
+                           "total_price"))

@@ -101,3 +101,18 @@ def test_as_of_is_a_parameter(spark, sf001):
     orders, users = read_table(spark, sf001, "shop_orders"), read_table(spark, sf001, "users")
     early = admin_dashboard(orders, users, dt.datetime(2024, 3, 15, 9)).first()
     assert early.total_revenue == admin_dashboard(orders, users, dt.datetime(2025, 12, 31, 12)).first().total_revenue
+
+
+def test_return_notifications(spark):
+    from bazaarspark.operators.orders import return_notifications
+    # Made-up customers and returns for the test.
+    users = spark.createDataFrame([(1, "Asha", "asha@example.test"), (2, "Ravi", "ravi@example.test")],
+                                  "id long, name string, email string")
+    orders = spark.createDataFrame([(123456789012, Decimal("10.00")), (55, Decimal("5.00"))],
+                                   "id long, total_price decimal(10,2)")
+    returns = spark.createDataFrame(
+        [(1, 123456789012, 1, "Pending", Decimal("0.00")), (2, 55, 2, "Refunded", Decimal("6.00")),
+         (3, 55, 9, "Approved", Decimal("0.00"))],
+        "return_id long, order_id long, user_id long, status string, refund_amount decimal(10,2)")
+    got = {r.return_id: (r.kind, r.short_id, r.refund) for r in return_notifications(returns, users, orders).collect()}
+    assert got == {1: ("return_requested", "12345678", None), 2: ("return_refunded", "55", Decimal("6.00"))}
