@@ -179,3 +179,24 @@ SELECT v.id AS vendor_id, COALESCE(f.product_count, 0) AS product_count,
 FROM vendor_accounts v LEFT JOIN f ON f.vendor_id = v.id LEFT JOIN r ON r.vendor_id = v.id
 LEFT JOIN s ON s.vendor_id = v.id
 """
+
+
+def vendor_top_paid_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.vendor_top_paid_products(read_table(spark, source_dir, "shop_orders"),
+                                        read_table(spark, source_dir, "order_items"),
+                                        read_table(spark, source_dir, "products"))
+
+
+VENDOR_TOP_PAID_PRODUCTS_SQL = """
+WITH s AS (
+  SELECT oi.product_id, SUM(oi.quantity) AS total_sold, SUM(oi.quantity * oi.price) AS revenue
+  FROM order_items oi JOIN shop_orders o ON o.id = oi.order_id
+  WHERE o.paid_at IS NOT NULL GROUP BY oi.product_id),
+r AS (
+  SELECT p.vendor_id, s.product_id, p.name, p.price, p.category, (p.images[1]).url AS image, s.total_sold, s.revenue,
+         row_number() OVER (PARTITION BY p.vendor_id ORDER BY s.total_sold DESC, s.product_id) AS position
+  FROM s JOIN products p ON p.id = s.product_id WHERE p.vendor_id IS NOT NULL)
+SELECT vendor_id, CAST(position AS INTEGER) AS position, product_id, name, price, category, image,
+       CAST(total_sold AS BIGINT) AS total_sold, CAST(revenue AS DECIMAL(22,2)) AS revenue
+FROM r WHERE position <= 5
+"""
