@@ -312,8 +312,9 @@ def admit_vendor_applications(applications: DataFrame, vendors: DataFrame) -> Da
     the others are 'already_vendor'.
     """
     existing = vendors.select("user_id").distinct().withColumn("has_vendor", F.lit(True))
-    order = F.struct(*[F.col(c) for c in ("seq",) if c in applications.columns], F.col("user_id"))
-    apps = applications.withColumn("_order", order)
+    # Arrival order when the feed carries one; otherwise one application per user is judged.
+    order_cols = ["seq", "user_id"] if "seq" in applications.columns else ["user_id"]
+    apps = applications.withColumn("_order", F.struct(*order_cols))
     firsts = apps.groupBy("user_id").agg(F.min("_order").alias("_first"))
     judged = apps.join(existing, "user_id", "left").join(firsts, "user_id", "left")
     reason = (F.when(blank(F.col("store_name")) | blank(F.col("business_email")), F.lit("missing_field"))
