@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,12 @@ def paid(prefix: str = "") -> Column:
 def blank(col: Column) -> Column:
     """True when a required text field is missing: NULL or ''."""
     return col.isNull() | (col == F.lit(""))
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal for a wall-clock instant.
+
+    Built from text, so neither the session's nor the Python process's time
+    zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

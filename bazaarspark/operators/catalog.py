@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarspark.functions.ranking import global_position, page_of, top_k, top_k_per_key
-from bazaarspark.functions.rules import paid
+from bazaarspark.functions.rules import paid, wall_clock
 from bazaarspark.functions.text import contains_pattern
 from bazaarspark.operators.promotions import flash_sale_at
 
@@ -148,7 +148,7 @@ def featured_products(products: DataFrame, reviews: DataFrame, k: int = 8) -> Da
 def new_arrivals(products: DataFrame, reviews: DataFrame, as_of: dt.datetime, days: int = 30,
                  k: int = 8) -> DataFrame:
     """Newest products created within ``days`` of ``as_of``, whatever their stock."""
-    since = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    since = wall_clock(as_of - dt.timedelta(days=days))
     candidates = products.filter(F.col("created_at") >= since).select("id", "name", "created_at", "stock")
     head = top_k(candidates, [F.col("created_at").desc_nulls_first(), F.col("id").desc()], k)
     return with_review_count_of_few(head, reviews).select(
@@ -194,7 +194,7 @@ def product_documents(products: DataFrame, reviews: DataFrame, users: DataFrame,
                     .agg(F.sort_array(F.collect_list(item)).alias("_items"))
                     .select(F.col("product_id").alias("id"),
                             F.transform("_items", lambda x: x.dropFields("_n")).alias("recent_reviews")))
-    probes = products.select(F.col("id").alias("product_id"), F.lit(as_of).cast("timestamp_ntz").alias("at"))
+    probes = products.select(F.col("id").alias("product_id"), wall_clock(as_of).alias("at"))
     sale = (flash_sale_at(probes, flash_sales, "product_id", "at")
             .select(F.col("product_id").alias("id"),
                     F.when(F.col("flash_sale_id").isNotNull(),

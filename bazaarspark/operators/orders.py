@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaarspark.functions.jsontext import is_json
 from bazaarspark.functions.money import line_amount
-from bazaarspark.functions.rules import ORDER_STATUSES, blank, confirmed
+from bazaarspark.functions.rules import ORDER_STATUSES, blank, confirmed, wall_clock
 
 SHIPPING_FIELDS = ("full_name", "state", "city", "country", "address", "pincode", "phone")
 # Checkout pricing: 18% tax, free shipping from a subtotal of 50, else a flat 2.
@@ -75,7 +75,7 @@ def order_rows(priced: DataFrame, lines: DataFrame, products: DataFrame, as_of:
     in minor units; its intent id is taken from the cart's
     ``payment_intent_id`` when present.
     """
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_clock(as_of)
     ok = priced.filter(F.col("reject_reason").isNull())
     order_id = F.xxhash64(F.lit("order"), F.col("cart_id"))
     orders = ok.select(order_id.alias("id"), "buyer_id", "total_price",

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from bazaarspark.functions.money import percent_of
 from bazaarspark.functions.ranking import global_position
-from bazaarspark.functions.rules import blank
+from bazaarspark.functions.rules import blank, wall_clock
 
 
 def _at(as_of: dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock(as_of)
 
 
 def under_limit() -> "F.Column":

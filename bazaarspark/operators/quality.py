@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaarspark.functions.rules import wall_clock
 from bazaarspark.functions.jsontext import is_json
 from bazaarspark.sources.constraints import (KEYED_TABLES, ORDER_STATUS_VALUES, ORPHAN_CHECKS,
                                              UNIQUE_COLUMNS)
@@ -65,7 +66,7 @@ def order_rules(df: DataFrame, as_of: dt.datetime) -> list[Column]:
         _rule("shipping_missing", c("shipping_price").isNull()),
         _rule("amount_negative", negative, c("total_price")),
         _rule("status_invalid", ~c("order_status").isin(*ORDER_STATUS_VALUES), c("order_status")),
-        _rule("paid_in_future", c("paid_at") > F.lit(as_of).cast("timestamp_ntz"), c("paid_at")),
+        _rule("paid_in_future", c("paid_at") > wall_clock(as_of), c("paid_at")),
         _rule("created_missing", c("created_at").isNull()),
     ]
 

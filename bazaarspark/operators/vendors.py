@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaarspark.functions.money import commission, earnings, line_amount, sum_money, vendor_rate
 from bazaarspark.functions.ranking import global_position, rank_in_small_groups, top_k_per_key
-from bazaarspark.functions.rules import VENDOR_DECISIONS, blank
+from bazaarspark.functions.rules import VENDOR_DECISIONS, blank, wall_clock
 from bazaarspark.operators.dashboard import month_label, month_of
 
 LEDGER_COLUMNS = ("order_item_id", "vendor_id", "order_id", "product_id", "quantity", "sale_amount",
@@ -150,7 +150,7 @@ def vendor_recent_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetim
                         k: int = 10) -> DataFrame:
     """Each vendor's latest sales since midnight ``days`` days before ``as_of``'s date."""
     since = dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time())
-    recent = sales.filter(F.col("sale_date") >= F.lit(since).cast("timestamp_ntz"))
+    recent = sales.filter(F.col("sale_date") >= wall_clock(since))
     top = top_k_per_key(recent, ["vendor_id"],
                         [F.col("sale_date").desc_nulls_first(), F.col("order_item_id").desc()], k)
     return (top.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),

@@ -19,10 +19,13 @@ Snapshots are the stored tables plus the accumulated deltas, read on demand.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarspark.functions.jsontext import is_json
+from bazaarspark.functions.rules import wall_clock
 from bazaarspark.operators import orders as order_ops
 from bazaarspark.operators import vendors as vendor_ops
 from bazaarspark.sources.tables import SCHEMAS
@@ -33,6 +36,11 @@ ACTING_TYPES = (SUCCEEDED, FAILED)
 EVENT_SCHEMA = "id string, type string, created long, data struct<object struct<id string>>"
 
 
+def _epoch():
+    """1970-01-01 00:00 as a zone-less timestamp: event times are seconds after it, in UTC."""
+    return wall_clock(dt.datetime(1970, 1, 1))
+
+
 def decode_events(raw: DataFrame) -> DataFrame:
     """Add event_type, payment_intent_id, created_at and ``valid`` to raw deliveries (batch or stream).
 
@@ -45,7 +53,7 @@ def decode_events(raw: DataFrame) -> DataFrame:
         "event_id", "received_at", "payload",
         F.col("_e.type").alias("event_type"),
         F.col("_e.data.object.id").alias("payment_intent_id"),
-        F.timestamp_seconds(F.col("_e.created")).cast("timestamp_ntz").alias("created_at"))
+        (_epoch() + F.make_dt_interval(secs=F.col("_e.created").cast("decimal(18,6)"))).alias("created_at"))
         .withColumn("valid", F.col("event_type").isNotNull() & F.col("payment_intent_id").isNotNull()))
 
 
