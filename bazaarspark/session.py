@@ -17,6 +17,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -39,17 +40,23 @@ def build_session(master: str = "local[*]", app_name: str = "bazaarspark",
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
-                "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.adaptive.skewJoin.enabled", "spark.sql.variant.allowDuplicateKeys",
                 "spark.sql.parquet.inferTimestampNTZ.enabled"):
         spark.conf.set(key, SESSION_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint directory, set to a private folder only when none is named."""
+    """The cluster's shared checkpoint directory.
+
+    A private temporary folder is set only for a local session that names
+    none; on a cluster a machine-local folder would be lost with its
+    machine, so a missing setting is an error there.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="bazaarspark-ckpt-")
-        spark.sparkContext.setCheckpointDir(base)
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bazaarspark-ckpt-"))
         base = spark.sparkContext.getCheckpointDir()
     return base
 
@@ -59,12 +66,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     Used where an expensive intermediate feeds several jobs: its lineage is
     cut, it is computed once, and the files survive the loss of any executor.
+    The folder is deleted when the application ends.
     """
     path = shared_work_dir(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the application delete ``path``, a folder it wrote itself, when it ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def reused(df: DataFrame) -> DataFrame:
     """Keep ``df`` (memory, spilling to disk) because several branches of one job read it.
 
