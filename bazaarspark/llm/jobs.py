@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarspark.llm.common import fold
+from bazaarspark.llm.common import bound_batches, fold, whole_text
+from bazaarspark.llm.fingerprints import fingerprint_with_edits
+from bazaarspark.llm.language_model import fit_bigrams, score_texts
 from bazaarspark.llm.languages import fit_languages, identify_languages
 from bazaarspark.llm.near_duplicates import near_duplicates
+from bazaarspark.llm.neighbours import nearest_neighbours
+from bazaarspark.llm.packing import pack_documents
+from bazaarspark.llm.pieces import decode_pieces, encode_pieces
 from bazaarspark.llm.quality import fit_quality, measured
-from bazaarspark.session import checkpointed
+from bazaarspark.llm.secret_scan import find_secrets
+from bazaarspark.llm.token_records import read_index, write_records
+from bazaarspark.session import checkpointed, delete_at_exit, shared_work_dir
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,3 +50,49 @@ def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and number of near duplicates of every document, by five-word runs at similarity 0.8."""
     return near_duplicates(documents(spark, source_dir)).select("doc_id", "class_id", "n_links")
+
+
+def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document, with their places and how many look live."""
+    return find_secrets(documents(spark, source_dir)).drop("text_key", "live")
+
+
+def packing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as token pieces, packed into sequences of at most 4096 tokens."""
+    return pack_documents(documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def token_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' token ids as binary records, read them back and return each one's place and checksum."""
+    path = shared_work_dir(spark, "token-records")
+    write_records(documents(spark, source_dir), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    delete_at_exit(spark, path)
+    return read_index(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def fingerprints_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phrase fingerprint of every document, compared with an edited copy and the next document."""
+    return fingerprint_with_edits(documents(spark, source_dir))
+
+
+def neighbours_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def pieces_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they spell its text again."""
+    bound_batches(spark)
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = documents(spark, source_dir).select("doc_id", whole_text().alias("text")).withColumn("ids", encode_pieces(F.col("text"), model))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                        (decode_pieces(F.col("ids"), model) == F.col("text")).alias("round_trip"))
+
+
+def language_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out of learning."""
+    docs = documents(spark, source_dir).select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 1
+    return score_texts(docs, fit_bigrams(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
