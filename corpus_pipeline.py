@@ -34,8 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents that the rules learnt from quality labels don't reject."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    learning = checkpointed(measured(docs.join(labels, "doc_id").select("doc_id", "text", "label")).drop("text"))
-    model = fit_quality(learning.where(fold("doc_id", 3) != 1))
+    learning = checkpointed(measured(docs.select("doc_id", "text")).drop("text"))
+    model = fit_quality(learning.where(fold("doc_id", 3) != 1).join(labels, "doc_id"))
     return measured(docs).where(model.score("statistics") >= LEAST_QUALITY).drop("statistics")
 
 
