@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 500_000
 #: Before a single space that begins a word, every text can be cut without changing its ids.
 _WORD_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
@@ -18,11 +18,13 @@ class WordEncoder(dict):
 
     Byte-level and word-level pair encodings never merge across the start of
     a word, so a text's ids are those of its words in a row. Words repeat a
-    lot; each is encoded once and kept while the memory has room.
+    lot; each is encoded once and kept while the memory has room. When it is
+    full, the words used since the last time stay.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -32,9 +34,12 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.pop(word, None)) is None:
+            ids = self._encode(" " + word)
         if len(self) >= WORDS_KEPT:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = self._encode(" " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
