@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 
 import ahocorasick
 import numpy as np
@@ -52,25 +53,56 @@ class PieceCoder(dict):
         self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             self.word = re.compile(r"(?s).+")
+        self.lengths = [len(model.id_to_piece(i)) for i in numbers]
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.grown: dict[int, tuple[list, list]] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours into the piece of highest score, the leftmost first, until none fits."""
+    def _merged(self, text: str, edges: tuple[list, list] | None = None) -> list[str]:
+        """Merge neighbours into the piece of highest score, the leftmost first, until none fits.
+
+        ``edges`` gets what stands first and last in the text, each with the score of the merge that ends it.
+        """
         parts = list(text)
         while True:
             options = [(-self.scores[self.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not options:
+            score, i = min(options, default=(float("inf"), None))
+            if edges and (i in (None, 0)):
+                edges[0].append((parts[0], -score))
+            if edges and (i in (None, len(parts) - 2)):
+                edges[1].append((parts[-1], -score))
+            if i is None:
                 return parts
-            i = min(options)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
+    def _edges(self, piece: int) -> tuple[list, list]:
+        if piece not in self.grown:
+            self.grown[piece] = ([], [])
+            self._merged(self.model.id_to_piece(piece), self.grown[piece])
+        return self.grown[piece]
+
     def _stay(self, left: int, right: int) -> bool:
-        """Whether merging would leave the two pieces side by side as they are."""
-        if (known := self.pairs.get((left, right))) is None:
-            if len(self.pairs) >= 4 * WORDS_KEPT:
-                self.pairs.clear()
-            a, b = self.model.id_to_piece(left), self.model.id_to_piece(right)
-            known = self.pairs[left, right] = self._merged(a + b) == [a, b]
+        """Whether merging would leave the two pieces side by side as they are.
+
+        It would not if, at some time, what ended the left one and what began
+        the right one could merge with a better score than either had within its piece.
+        """
+        if (known := self.pairs.get((left, right))) is not None:
+            return known
+        if len(self.pairs) >= 2 * WORDS_KEPT:
+            self.pairs.clear()
+        ends, begins, i, j, known = self._edges(left)[1], self._edges(right)[0], 0, 0, True
+        while True:
+            (a, a_until), (b, b_until) = ends[i], begins[j]
+            if (both := self.ids.get(a + b)) is not None and self.scores[both] > a_until and self.scores[both] >= b_until:
+                known = False
+                break
+            if i + 1 == len(ends) and j + 1 == len(begins):
+                break
+            if a_until >= b_until:
+                i += 1
+            else:
+                j += 1
+        self.pairs[left, right] = known
         return known
 
     def _path(self, word: str) -> list[int | str]:
@@ -83,6 +115,8 @@ class PieceCoder(dict):
                     break
                 held, start = None, end - length
                 if self.merges:
+                    if back[end] is not None:
+                        continue
                     if start == 0 or isinstance(back[start], str) or back[start] is not None and self._stay(back[start], piece):
                         best[end], back[end] = 0.0, piece
                 elif best[start] is not None and (best[end] is None or best[start] + self.scores[piece] > best[end]):
@@ -92,7 +126,7 @@ class PieceCoder(dict):
         path, at = [], len(word)
         while at:
             path.append(back[at])
-            at -= 1 if isinstance(back[at], str) else len(self.model.id_to_piece(back[at]))
+            at -= 1 if isinstance(back[at], str) else self.lengths[back[at]]
         return path[::-1]
 
     def __missing__(self, word: str) -> bytes:
@@ -109,7 +143,7 @@ class PieceCoder(dict):
                 ids += [self.bytes[b] for b in x.encode("utf-8", "replace")]
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str | None) -> bytes:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import functools
 import re
-
-import numpy as np
+import struct
+import unicodedata
 
 WORDS_KEPT = 500_000
 #: Before a single space that begins a word, every text can be cut without changing its ids.
 _WORD_START = re.compile(r" (?=\S)")
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: chr(b) for b in _PRINTED} | {b: chr(256 + n) for n, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+_LETTERS = "".join(_BYTES[b] for b in range(256))
 _OTHER_SPACE = re.compile(r" (?!\S)")
 
 
@@ -29,13 +33,38 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._encode(mark) for mark in ".,"}
+        # Words of letters only can go to the vocabulary directly, if one of these spellings is what it expects.
+        probes = ("The", "ünÄ", "été", "internationalization")
+        self.spelling = next((f for f in (self._with_space, self._lower_case)
+                              if all(self._direct(f(w)) == self._encode(" " + w) for w in probes)), None)
+
+    @staticmethod
+    def _with_space(word: str) -> str:
+        return (" " + word).encode().decode("latin-1").translate(_LETTERS)
+
+    @staticmethod
+    def _lower_case(word: str) -> str:
+        # The tokenizer lowers letters one by one, so a last sigma looks like any other.
+        return unicodedata.normalize("NFC", word).replace("Σ", "σ").lower().encode().decode("latin-1").translate(_LETTERS)
+
+    def _direct(self, spelled: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if (ids := self.older.pop(word, None)) is None:
-            ids = self._encode(" " + word)
+            if self.spelling and word.isalpha():
+                ids = self._direct(self.spelling(word))
+            elif self.spelling and word[-1:] in self.marks and word[:-1].isalpha():
+                ids = self[word[:-1]] + self.marks[word[-1]]
+            else:
+                ids = self._encode(" " + word)
         if len(self) >= WORDS_KEPT:
             self.older = dict(self)
             self.clear()
