@@ -82,7 +82,7 @@ def in_order_with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
                        F.coalesce(F.col(key).cast("double"), F.lit(-1.7e308)).alias("order"))
     parts = input_partitions(docs)
     cuts = sorted(set(rows.approxQuantile("order", [i / (2 * parts) for i in range(1, 2 * parts)], 0.002)))
-    splits = [-float("inf"), *cuts, float("inf")]
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="order", outputCol="run").transform(rows)
     # One row per run goes through this window.
     firsts = rows.groupBy("run").agg(F.min("order").alias("order"))
