@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bazaarspark.functions.text import trim_all
+
 
 def is_json(col: Column) -> Column:
     """True when the text is exactly one JSON value (white space around it allowed).
@@ -22,7 +24,7 @@ def is_json(col: Column) -> Column:
 
 
 def strip_code_fence(col: Column) -> Column:
-    """Remove a leading ```/```json fence line and a trailing ``` line, then trim."""
+    """Remove a leading ```/```json fence line and a trailing ``` line, then white space of any kind around it."""
     no_head = F.regexp_replace(col, r"^\s*```(?:json)?[ \t]*\r?\n?", "")
     no_tail = F.regexp_replace(no_head, r"\r?\n?[ \t]*```\s*$", "")
-    return F.trim(no_tail)
+    return trim_all(no_tail)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarspark.functions.ranking import global_position, page_of, top_k, top_k_per_key
+from bazaarspark.functions.ranking import global_position, page_of, position_within, top_k, top_k_per_key
 from bazaarspark.functions.rules import paid, wall_clock
 from bazaarspark.functions.text import contains_pattern
 from bazaarspark.operators.promotions import flash_sale_at
@@ -175,36 +175,26 @@ def related_products(products: DataFrame, reviews: DataFrame, k: int = 8) -> Dat
 
 
 def product_documents(products: DataFrame, reviews: DataFrame, users: DataFrame, flash_sales: DataFrame,
-                      as_of: dt.datetime, recent: int = 20) -> DataFrame:
-    """Product page documents: the product, its newest reviews with reviewer, and the sale running now.
-
-    ``recent_reviews`` holds up to ``recent`` newest reviews (created_at,
-    then id, descending) with the reviewer's id, name and avatar; it is empty,
-    never NULL, when there are none. ``review_count`` counts all reviews.
-    ``active_flash_sale`` is the active sale with start <= as_of <= end
-    (earliest end, then lowest id), NULL when none runs.
+                      as_of: dt.datetime) -> DataFrame:
+    """Product page rows: each product with each of its reviews, newest first, and the sale running now.
+
+    One row per product and review, however many reviews there are, with its
+    position (created_at, then id, descending) and the reviewer's name and
+    avatar; a product without reviews has one row with NULL review columns.
+    The flash sale is the active one with start <= as_of <= end (earliest
+    end, then lowest id), NULL when none runs. The long description stays in
+    the products table.
     """
-    reviewer = users.select(F.col("id").alias("user_id"),
-                            F.struct(F.col("id"), F.col("name"), F.col("avatar")).alias("reviewer"))
-    newest = top_k_per_key(reviews, ["product_id"], [F.col("created_at").desc_nulls_first(), F.col("id").desc()],
-                           recent, "_n")
-    item = F.struct(F.col("_n"), F.col("id").alias("review_id"), "rating", "comment", "images", "created_at",
-                    "reviewer")
-    nested = (newest.join(reviewer, "user_id", "left").groupBy("product_id")
-                    .agg(F.sort_array(F.collect_list(item)).alias("_items"))
-                    .select(F.col("product_id").alias("id"),
-                            F.transform("_items", lambda x: x.dropFields("_n")).alias("recent_reviews")))
+    placed = position_within(reviews.select(F.col("id").alias("review_id"), "product_id", "user_id", "created_at"),
+                             ["product_id"], [F.col("created_at").desc_nulls_first(), F.col("review_id").desc()], "review_position")
+    texts = reviews.select(F.col("id").alias("review_id"), "rating", "comment", F.col("images").alias("review_images"))
+    reviewer = users.select(F.col("id").alias("user_id"), F.col("name").alias("reviewer_name"), F.col("avatar").alias("reviewer_avatar"))
+    shown = (placed.join(texts, "review_id").join(reviewer, "user_id", "left")
+                   .withColumnRenamed("product_id", "id").withColumnRenamed("created_at", "reviewed_at"))
     probes = products.select(F.col("id").alias("product_id"), wall_clock(as_of).alias("at"))
     sale = (flash_sale_at(probes, flash_sales, "product_id", "at")
-            .select(F.col("product_id").alias("id"),
-                    F.when(F.col("flash_sale_id").isNotNull(),
-                           F.struct("flash_sale_id", "discount_percent", "end_time")).alias("active_flash_sale")))
-    empty = F.array().cast("array<struct<review_id:bigint,rating:decimal(3,2),comment:string,"
-                           "images:array<struct<url:string,public_id:string>>,created_at:timestamp_ntz,"
-                           "reviewer:struct<id:bigint,name:string,avatar:struct<url:string,public_id:string>>>>")
-    docs = (with_review_count(products.select("id", "name", "description", "price", "category", "ratings", "images",
-                                              "stock", "vendor_id", "created_at"), reviews)
-            .join(nested, "id", "left").join(sale, "id", "left")
-            .withColumn("recent_reviews", F.coalesce("recent_reviews", empty)))
-    return docs.select("id", "name", "description", "price", "category", "ratings", "images", "stock", "vendor_id",
-                       "created_at", "review_count", "recent_reviews", "active_flash_sale")
+            .select(F.col("product_id").alias("id"), "flash_sale_id", "discount_percent"))
+    pages = with_review_count(products.select("id", "name", "price", "category", "ratings", "stock", "vendor_id"), reviews)
+    return pages.join(sale, "id", "left").join(shown, "id", "left").select(
+        "id", "name", "price", "category", "ratings", "stock", "vendor_id", "review_count", "flash_sale_id", "discount_percent",
+        "review_position", "review_id", "rating", "comment", "review_images", "reviewed_at", "reviewer_name", "reviewer_avatar")

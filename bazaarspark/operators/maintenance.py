@@ -118,7 +118,7 @@ def apply_patches(snapshot: DataFrame, patches: DataFrame, key: str, columns: li
         if rule in ("null", "blank"):
             effective = effective & F.col(c).isNotNull()
         if rule == "blank":
-            effective = effective & (F.col(c).cast("string") != "") & (F.col(c).cast("string") != "0")
+            effective = effective & ~F.col(c).cast("string").rlike(r"^(-?0(\.0*)?)?$")
         aggs.append(F.max_by(F.struct(F.col(c).alias("v")), F.when(effective, F.col("seq"))).alias(f"_p_{c}"))
     latest = patches.withColumnRenamed(patch_key or key, "_pk").groupBy("_pk").agg(*aggs)
     joined = snapshot.join(latest, snapshot[key] == latest["_pk"], "left")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarspark.functions.ranking import global_position, position_within, rank_in_small_groups
 from bazaarspark.functions.rules import blank
 
 VARIANT_COLUMNS = ("id", "product_id", "sku", "size", "color", "price", "stock", "is_default")
+from bazaarspark.session import checkpointed
 
 
 def variant_catalog(variants: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,25 +79,38 @@ def variant_defaults(variants: DataFrame) -> DataFrame:
                             (resolved != stored).alias("changed")))
 
 
+def attribute_keys(variants: DataFrame) -> DataFrame:
+    """The keys under which each variant (id, product_id, size, color) is found: both attributes, or either alone.
+
+    NULL in a key stands for an attribute that wasn't asked for.
+    """
+    keys = F.array_distinct(F.array(F.struct("size", "color"), F.struct("size", F.lit(None).cast("string").alias("color")),
+                                    F.struct(F.lit(None).cast("string").alias("size"), "color")))
+    others = [c for c in variants.columns if c not in ("size", "color")]
+    return (variants.select(*others, F.explode(keys).alias("_key")).select(*others, "_key.*")
+                    .where("size is not null or color is not null"))
+
+
+def _same_key(left: DataFrame, right: DataFrame) -> Column:
+    return ((left["product_id"] == right["product_id"]) & left["size"].eqNullSafe(right["size"])
+            & left["color"].eqNullSafe(right["color"]))
+
+
 def match_variants(requests: DataFrame, variants: DataFrame) -> DataFrame:
     """Resolve (product, size, colour) requests to the lowest-id matching variant.
 
     An omitted attribute matches anything; omitting both is rejected
-    ('no_attributes'); no match is 'not_found'. Candidates are joined on the
-    product and filtered on the given attributes, then reduced with ``min``.
+    ('no_attributes'); no match is 'not_found'. Variants are first reduced to
+    the lowest id per key, so a request meets one row however many variants
+    its product has.
     """
     req = requests.select("request_id", "product_id", "size", "color")
-    cand = variants.select(F.col("id").alias("variant_id"), "product_id",
-                           F.col("size").alias("v_size"), F.col("color").alias("v_color"))
-    askable = req.filter(F.col("size").isNotNull() | F.col("color").isNotNull())
-    fits = ((F.col("size").isNull() | (F.col("v_size") == F.col("size")))
-            & (F.col("color").isNull() | (F.col("v_color") == F.col("color"))))
-    best = (askable.join(cand, "product_id").filter(fits)
-                   .groupBy("request_id").agg(F.min("variant_id").alias("variant_id")))
-    out = req.join(best, "request_id", "left")
-    reason = (F.when(F.col("size").isNull() & F.col("color").isNull(), F.lit("no_attributes"))
+    lowest = (attribute_keys(variants.select("id", "product_id", "size", "color"))
+              .groupBy("product_id", "size", "color").agg(F.min("id").alias("variant_id")))
+    reason = (F.when(req["size"].isNull() & req["color"].isNull(), F.lit("no_attributes"))
                .when(F.col("variant_id").isNull(), F.lit("not_found")))
-    return out.select("request_id", "product_id", "variant_id", reason.alias("reject_reason"))
+    return req.join(lowest, _same_key(req, lowest), "left").select(
+        "request_id", req["product_id"], "variant_id", reason.alias("reject_reason"))
 
 
 def admit_variants(feed: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
@@ -105,64 +119,42 @@ def admit_variants(feed: DataFrame, variants: DataFrame, products: DataFrame) ->
     Checks, first failure wins: 'missing_field' (price or stock missing),
     'product_not_found', 'duplicate_variant' (size or colour given and an
     existing or earlier accepted variant of the product matches under the
-    matching rule), 'sku_taken' (the sku is held by the snapshot or by an
-    accepted feed row with a lower id). '' in size, colour or sku means NULL.
-    A row whose sku is taken only by another new row of a different product
-    still counts as present for that product's later duplicate checks.
-
-    Acceptance of a row depends on earlier acceptances, so each product's
-    feed rows are folded in order with ``aggregate`` over its sorted rows;
-    the sku rule spans products and runs after the fold. Feeds hold a bounded
-    number of new variants per product per run.
+    matching rule), 'sku_taken' (the sku is held by the snapshot or an earlier
+    accepted row). '' in size, colour or sku means NULL.
+
+    Rows are decided in rounds. A row is refused once an accepted one before
+    it holds its key or sku, and accepted once no undecided one before it
+    could. The first undecided row can always be decided, so the rounds end;
+    each is written to the shared checkpoint folder.
     """
     def nul(c):
-        return F.when(blank(F.col(c)), None).otherwise(F.col(c))
+        return F.when(blank(F.col(c)), None).otherwise(F.col(c)).alias(c)
 
-    rows = feed.select(F.col("feed_id"), "product_id", nul("size").alias("size"), nul("color").alias("color"),
-                       nul("sku").alias("sku"), "price", "stock")
     known = products.select(F.col("id").alias("product_id")).distinct().withColumn("known", F.lit(True))
-    rows = rows.join(known, "product_id", "left")
-    base_reason = (F.when(F.col("price").isNull() | F.col("stock").isNull(), F.lit("missing_field"))
-                    .when(F.col("known").isNull(), F.lit("product_not_found")))
-    rows = rows.withColumn("base_reason", base_reason)
-    snapshot_skus = (variants.filter(F.col("sku").isNotNull()).select("sku").distinct()
-                             .withColumn("sku_snap", F.lit(True)))
-    rows = (rows.join(snapshot_skus, "sku", "left")
-                .withColumn("sku_snap", F.coalesce(F.col("sku_snap"), F.lit(False))))
-
-    # Existing (size, colour) pairs of products that receive feed rows.
-    touched = rows.select("product_id").distinct()
-    existing = (variants.join(touched, "product_id", "left_semi")
-                        .groupBy("product_id")
-                        .agg(F.collect_set(F.struct(F.col("size").alias("s"), F.col("color").alias("c")))
-                             .alias("pairs")))
-    item = F.struct("feed_id", "size", "color", "base_reason", "sku_snap")
-    per_product = (rows.groupBy("product_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
-                       .join(existing, "product_id", "left"))
-
-    def clash(x, pair):
-        return ((x["size"].isNotNull() | x["color"].isNotNull())
-                & (x["size"].isNull() | (pair["s"] == x["size"]))
-                & (x["color"].isNull() | (pair["c"] == x["color"])))
-
-    start = F.struct(F.coalesce(F.col("pairs"), F.array().cast("array<struct<s:string,c:string>>")).alias("pairs"),
-                     F.array().cast("array<struct<feed_id:bigint,reason:string>>").alias("out"))
-
-    def step(acc, x):
-        dup = F.exists(acc["pairs"], lambda p: F.coalesce(clash(x, p), F.lit(False)))
-        reason = F.coalesce(x["base_reason"], F.when(dup, F.lit("duplicate_variant")),
-                            F.when(x["sku_snap"], F.lit("sku_taken")))
-        pairs = F.when(reason.isNull(), F.array_union(acc["pairs"], F.array(
-            F.struct(x["size"].alias("s"), x["color"].alias("c"))))).otherwise(acc["pairs"])
-        out = F.concat(acc["out"], F.array(F.struct(x["feed_id"].alias("feed_id"), reason.alias("reason"))))
-        return F.struct(pairs.alias("pairs"), out.alias("out"))
-
-    folded = per_product.select(F.inline(F.aggregate("items", start, step)["out"]))
-    staged = rows.select("feed_id", "sku").join(folded, "feed_id")
-
-    # sku held by an earlier feed row that passed every other check.
-    first_holder = (staged.filter(F.col("reason").isNull() & F.col("sku").isNotNull())
-                          .groupBy("sku").agg(F.min("feed_id").alias("holder")))
-    checked = staged.join(first_holder, "sku", "left")
-    reason = F.coalesce(F.col("reason"), F.when(F.col("holder") < F.col("feed_id"), F.lit("sku_taken")))
-    return checked.select("feed_id", reason.isNull().alias("accepted"), reason.alias("reject_reason"))
+    skus = variants.where("sku is not null").select("sku").distinct().withColumn("sku_stored", F.lit(True))
+    stored = (attribute_keys(variants.select("product_id", "size", "color")).distinct().withColumn("key_stored", F.lit(True)))
+    rows = feed.select("feed_id", "product_id", nul("size"), nul("color"), nul("sku"), "price", "stock")
+    rows = rows.join(known, "product_id", "left").join(skus, "sku", "left")
+    reason = (F.when(F.col("price").isNull() | F.col("stock").isNull(), F.lit("missing_field"))
+               .when(F.col("known").isNull(), F.lit("product_not_found"))
+               .when(F.col("key_stored"), F.lit("duplicate_variant")))
+    state = checkpointed(rows.join(stored, _same_key(rows, stored), "left").select(
+        "feed_id", rows["product_id"], rows["size"], rows["color"], "sku", F.coalesce("sku_stored", F.lit(False)).alias("sku_stored"),
+        reason.alias("reason"), F.lit(False).alias("accepted")))
+
+    accepted, open_ = F.col("accepted"), F.col("reason").isNull() & ~F.col("accepted") & ~F.col("sku_stored")
+    first = lambda prefix: [F.min(F.when(accepted, F.col("feed_id"))).alias(f"{prefix}_taken"),
+                            F.min(F.when(open_, F.col("feed_id"))).alias(f"{prefix}_open")]
+    before = lambda name: F.coalesce(F.col(name) < F.col("feed_id"), F.lit(False))
+    while not state.where("reason is null and not accepted").isEmpty():
+        could = state.where(accepted | open_)
+        by_key = attribute_keys(could.drop("sku")).groupBy("product_id", "size", "color").agg(*first("key"))
+        by_sku = could.where("sku is not null").groupBy("sku").agg(*first("sku"))
+        left = state.where("reason is null and not accepted").drop("reason", "accepted")
+        held = left.join(by_key, _same_key(left, by_key), "left").select(left["*"], "key_taken", "key_open").join(by_sku, "sku", "left")
+        waits = before("key_open") | (before("sku_open") & ~before("sku_taken") & ~F.col("sku_stored"))
+        reason = (F.when(before("key_taken"), F.lit("duplicate_variant"))
+                   .when(~before("key_open") & (F.col("sku_stored") | before("sku_taken")), F.lit("sku_taken")))
+        decided = held.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull() & ~waits)
+        state = checkpointed(state.where("reason is not null or accepted").unionByName(decided.select(*state.columns)))
+    return state.select("feed_id", "accepted", F.col("reason").alias("reject_reason"))

@@ -137,27 +137,18 @@ def product_documents_job(spark: SparkSession, source_dir: str, as_of: dt.dateti
 PRODUCT_DOCUMENTS_SQL = f"""
 WITH {_REVIEW_COUNTS},
 r AS (
-  SELECT rv.product_id, rv.id, rv.rating, rv.comment, rv.images, rv.created_at,
-         CASE WHEN u.id IS NULL THEN NULL ELSE {{'id': u.id, 'name': u.name, 'avatar': u.avatar}} END AS reviewer,
+  SELECT rv.product_id, rv.id, rv.rating, rv.comment, rv.images, rv.created_at, u.name, u.avatar,
          row_number() OVER (PARTITION BY rv.product_id ORDER BY rv.created_at DESC NULLS FIRST, rv.id DESC) AS n
   FROM reviews rv LEFT JOIN users u ON u.id = rv.user_id),
-nested AS (
-  SELECT product_id,
-         list({{'review_id': id, 'rating': rating, 'comment': comment, 'images': images, 'created_at': created_at,
-               'reviewer': reviewer}} ORDER BY n) AS recent_reviews
-  FROM r WHERE n <= 20 GROUP BY product_id),
 s AS (
-  SELECT product_id, flash_sale_id, discount_percent, end_time FROM (
-    SELECT f.product_id, f.id AS flash_sale_id, f.discount_percent, f.end_time,
-           row_number() OVER (PARTITION BY f.product_id ORDER BY f.end_time, f.id) AS k
-    FROM flash_sales f
-    WHERE f.is_active AND f.start_time <= TIMESTAMP '2025-12-31 12:00:00'
-      AND TIMESTAMP '2025-12-31 12:00:00' <= f.end_time) t WHERE k = 1)
-SELECT p.id, p.name, p.description, p.price, p.category, p.ratings, p.images, p.stock, p.vendor_id, p.created_at,
-       COALESCE(rc.n, 0) AS review_count, COALESCE(nested.recent_reviews, []) AS recent_reviews,
-       CASE WHEN s.flash_sale_id IS NULL THEN NULL
-            ELSE {{'flash_sale_id': s.flash_sale_id, 'discount_percent': s.discount_percent, 'end_time': s.end_time}}
-       END AS active_flash_sale
-FROM products p LEFT JOIN rc ON rc.product_id = p.id LEFT JOIN nested ON nested.product_id = p.id
-LEFT JOIN s ON s.product_id = p.id
+  SELECT f.product_id, f.id AS flash_sale_id, f.discount_percent,
+         row_number() OVER (PARTITION BY f.product_id ORDER BY f.end_time, f.id) AS k
+  FROM flash_sales f
+  WHERE f.is_active AND f.start_time <= TIMESTAMP '2025-12-31 12:00:00'
+    AND TIMESTAMP '2025-12-31 12:00:00' <= f.end_time)
+SELECT p.id, p.name, p.price, p.category, p.ratings, p.stock, p.vendor_id, COALESCE(rc.n, 0) AS review_count,
+       s.flash_sale_id, s.discount_percent, r.n AS review_position, r.id AS review_id, r.rating, r.comment,
+       r.images AS review_images, r.created_at AS reviewed_at, r.name AS reviewer_name, r.avatar AS reviewer_avatar
+FROM products p LEFT JOIN rc ON rc.product_id = p.id LEFT JOIN r ON r.product_id = p.id
+LEFT JOIN s ON s.product_id = p.id AND s.k = 1
 """

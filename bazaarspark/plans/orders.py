@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import orders as ops
+from bazaarspark.plans.publishing import published
 from bazaarspark.sources.tables import read_table
 
 
@@ -30,8 +31,8 @@ def deplete_stock_job(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, payments, events = (read_table(spark, source_dir, t) for t in
                                 ("shop_orders", "payments", "payment_events"))
     finalized = ops.pending_orders_paid_online(orders, payments, events)
-    return ops.deplete_stock(read_table(spark, source_dir, "products"),
-                             read_table(spark, source_dir, "order_items"), finalized)["result"]
+    return published(spark, "deplete-stock", ops.deplete_stock(
+        read_table(spark, source_dir, "products"), read_table(spark, source_dir, "order_items"), finalized))
 
 
 # Intents with a valid succeeded event, in SQL, shared by the statements below.

@@ -11,15 +11,28 @@ from pyspark.sql import types as T
 
 from bazaarspark.operators.dashboard import month_of
 from bazaarspark.operators.ingest import tag_quality, union_all
+from bazaarspark.operators.maintenance import conform_products
 from bazaarspark.plans.dashboard import AS_OF
-from bazaarspark.session import shared_work_dir
+from bazaarspark.session import delete_at_exit, shared_work_dir
 from bazaarspark.sources.constraints import KEYED_TABLES
-from bazaarspark.sources.sinks import publish, read_current
-from bazaarspark.sources.tables import SCHEMAS, read_table
+from bazaarspark.sources.sinks import publish, publish_changes, read_current
+from bazaarspark.sources.tables import SCHEMAS, read_table, table_path
 
 ORDER_SNAPSHOT_SCHEMA = T.StructType(SCHEMAS["shop_orders"].fields + [T.StructField("month", T.DateType())])
 
 
+def published(spark: SparkSession, purpose: str, outputs: dict[str, DataFrame], result: str = "result") -> DataFrame:
+    """Publish a job's new tables in a folder of its own and return its ``result``.
+
+    The folder lies under the shared checkpoint directory and goes when the
+    application ends; ``sinks.publish_changes`` writes to a folder that stays.
+    """
+    target = shared_work_dir(spark, purpose)
+    out = publish_changes(outputs, target, result)
+    delete_at_exit(spark, target)
+    return out
+
+
 def write_monthly_order_snapshot(spark: SparkSession, source_dir: str, target: str) -> str:
     """Publish the orders table as a new snapshot partitioned by creation month."""
     orders = read_table(spark, source_dir, "shop_orders").withColumn("month", month_of(F.col("created_at")))
@@ -50,15 +63,18 @@ def ingest_shop_tables(spark: SparkSession, source_dir: str, target: str,
     Each table is published once as a new version partitioned by ``quality``
     ('clean' or 'quarantine', the latter with the names of its broken
     rules), so readers of clean rows prune the quarantine away. Returns per
-    table: rows read, rows published clean and rows quarantined, counted from
-    what was written.
+    table: rows read, counted from the source, and rows published clean and
+    quarantined, counted from what was written.
     """
     def one(name: str) -> DataFrame:
-        raw = read_table(spark, source_dir, name)
+        path = table_path(source_dir, name)
+        # Older product extracts lack columns that the declared schema would fill with NULL.
+        raw = conform_products(spark.read.parquet(path)) if name == "products" else read_table(spark, source_dir, name)
+        source_rows = spark.read.parquet(path).count()
         publish(tag_quality(name, raw, as_of), target, name, partition_by=["quality"])
         written = read_current(spark, target, name)
         counts = written.groupBy().agg(
-            F.count(F.lit(1)).alias("rows_read"),
+            F.lit(source_rows).cast("long").alias("rows_read"),
             F.count_if(F.col("quality") == "clean").alias("rows_clean"),
             F.count_if(F.col("quality") == "quarantine").alias("rows_quarantined"))
         return counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_clean", "rows_quarantined")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import reviews as ops
+from bazaarspark.plans.publishing import published
 from bazaarspark.sources.tables import read_table
 
 
@@ -12,7 +13,7 @@ def refresh_product_ratings_job(spark: SparkSession, source_dir: str) -> DataFra
     """Ratings recomputed from verified-purchase reviews, one per buyer and product."""
     out = ops.refresh_product_ratings(*(read_table(spark, source_dir, t) for t in
                                         ("reviews", "shop_orders", "order_items", "payments", "products")))
-    return out["ratings"]
+    return published(spark, "product-ratings", out, "ratings")
 
 
 REFRESH_PRODUCT_RATINGS_SQL = """

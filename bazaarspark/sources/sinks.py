@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +24,14 @@ def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | Non
             max_records_per_file: int = 5_000_000) -> str:
     """Write ``df`` as a new version of ``name`` under ``target`` and make it current.
 
-    Partitioned tables are written by the tasks that hold the rows, sorted
-    by the partition columns within each task, so a partition holding a
-    large share of the rows is still written by many tasks; file sizes are
-    bounded by ``max_records_per_file``. Returns the version folder.
+    The rows of a partitioned table are first brought together by the
+    partition columns, so that each partition gets few files; a partition
+    holding a large share of the rows is split over several tasks. File sizes
+    are bounded by ``max_records_per_file``. Returns the version folder.
     """
     version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{target.rstrip('/')}/{name}/{version}"
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
     writer = writer_df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,13 +42,32 @@ def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | Non
     return path
 
 
+def path_is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def publish_changes(outputs: dict[str, DataFrame], target: str, result: str = "result") -> DataFrame:
+    """Publish every table of ``outputs`` but ``result`` as a new version, and return ``result``.
+
+    Tables are replaced as a whole, so a rerun on the same input leaves the
+    same rows and appends none twice.
+    """
+    for name, table in outputs.items():
+        if name != result:
+            publish(table, target, name)
+    return outputs[result]
+
+
 def current_version(spark: SparkSession, target: str, name: str) -> str | None:
     """Folder of the current version of ``name``, or None if none was published."""
     pointers = f"{target.rstrip('/')}/{name}/_pointers"
     try:
         row = (spark.read.schema(POINTER_SCHEMA).parquet(pointers)
                     .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
-    except Exception:  # no pointer log yet
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
         return None
     return None if row is None else f"{target.rstrip('/')}/{name}/{row.version}"
 

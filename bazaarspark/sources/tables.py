@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bazaarspark.session import apply_job_conf
+
 MEDIA = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("public_id", T.StringType()),
@@ -92,7 +94,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Typed scan of one shop table with its declared schema."""
+    """Typed scan of one shop table with its declared schema, under the settings that all jobs rely on."""
+    apply_job_conf(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 

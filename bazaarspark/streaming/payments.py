@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from bazaarspark.functions.jsontext import is_json
 from bazaarspark.functions.rules import wall_clock
 from bazaarspark.operators import orders as order_ops
 from bazaarspark.operators import vendors as vendor_ops
+from bazaarspark.sources.sinks import path_is_missing
 from bazaarspark.sources.tables import SCHEMAS
 
 SUCCEEDED = "payment_intent.succeeded"
@@ -90,12 +92,15 @@ def parse_payment_events(raw: DataFrame, payments: DataFrame) -> DataFrame:
 
 def event_stream(spark: SparkSession, source_dir: str, name: str = "payment_events",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Deliveries read as a file stream from ``<source_dir>/<name>.parquet`` and any later files so named."""
-    reader = (spark.readStream.schema(SCHEMAS["payment_events"])
-                   .option("pathGlobFilter", f"{name}*.parquet"))
+    """Deliveries read as a file stream from ``<source_dir>/<name>*.parquet``.
+
+    Each match may be one file or a folder of part files; files that arrive
+    later in a folder or under such a name are read too.
+    """
+    reader = spark.readStream.schema(SCHEMAS["payment_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -107,7 +112,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _empty_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema + ", batch_id long").parquet(path)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
         return spark.createDataFrame([], schema + ", batch_id long")
 
 
