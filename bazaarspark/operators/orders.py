@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaarspark.functions.jsontext import is_json
 from bazaarspark.functions.money import line_amount
+from bazaarspark.functions.ranking import top_k_per_key
 from bazaarspark.functions.rules import ORDER_STATUSES, blank, confirmed, wall_clock
 
 SHIPPING_FIELDS = ("full_name", "state", "city", "country", "address", "pincode", "phone")
@@ -63,44 +64,45 @@ def price_carts(carts: DataFrame, lines: DataFrame, products: DataFrame) -> Data
         *carts.columns, reason.alias("reject_reason"),
         F.when(ok, subtotal).alias("subtotal"),
         F.when(ok, shipping).cast("decimal(10,2)").alias("shipping_price"),
-        F.when(ok, total).cast("decimal(10,2)").alias("total_price"))
+        F.when(ok, total).cast("decimal(20,2)").alias("total_price"))
 
 
-def order_rows(priced: DataFrame, lines: DataFrame, products: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Normalize accepted carts into new orders, lines, shipping rows and payments.
+def checkout_tables(carts: DataFrame, cart_items: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The rows that checkout writes for accepted carts, one table each, and the rejected carts.
 
-    Ids are 64-bit hashes of the cart (and line), so a re-run writes the same
-    ids. Lines freeze the catalog price and name and the first image URL (''
-    when none). Each order gets an Online, Pending payment charging the total
-    in minor units; its intent id is taken from the cart's
-    ``payment_intent_id`` when present.
+    ``carts`` has id, buyer_id, the shipping fields, payment_intent_id and
+    submitted_at; ``cart_items`` has id, cart_id, product_id and quantity. A
+    cart's id becomes its order's, a cart line's id its order line's, so a
+    rerun writes the same rows. Lines freeze the catalog price, name and first
+    image ('' if none). Only carts for which the provider opened a payment get one.
     """
-    at = wall_clock(as_of)
-    ok = priced.filter(F.col("reject_reason").isNull())
-    order_id = F.xxhash64(F.lit("order"), F.col("cart_id"))
-    orders = ok.select(order_id.alias("id"), "buyer_id", "total_price",
-                       F.lit(TAX_RATE).cast("decimal(10,2)").alias("tax_price"), "shipping_price",
-                       F.lit("Pending").alias("order_status"), F.lit(None).cast("timestamp_ntz").alias("paid_at"),
-                       at.alias("created_at"), "cart_id")
-    catalog = products.select(F.col("id").alias("product_id"), F.col("price").alias("catalog_price"),
-                              F.col("name").alias("catalog_name"),
-                              F.coalesce(F.get(F.col("images"), 0).getField("url"), F.lit("")).alias("first_image"))
-    items = (lines.join(ok.select("cart_id"), "cart_id", "left_semi").join(catalog, "product_id")
-                  .select(F.xxhash64(F.lit("line"), F.col("cart_id"), F.col("line_no")).alias("id"),
-                          F.xxhash64(F.lit("order"), F.col("cart_id")).alias("order_id"), "product_id", "quantity",
-                          F.col("catalog_price").cast("decimal(10,2)").alias("price"),
-                          F.col("first_image").alias("image"), F.col("catalog_name").alias("title"),
-                          at.alias("created_at")))
-    shipping_cols = [F.col(f) if f in priced.columns else F.lit(None).cast("string").alias(f) for f in SHIPPING_FIELDS]
-    shipping = ok.select(order_id.alias("order_id"), *shipping_cols)
-    intent = F.col("payment_intent_id") if "payment_intent_id" in priced.columns else F.lit(None).cast("string")
-    payments = ok.select(F.xxhash64(F.lit("payment"), F.col("cart_id")).alias("id"), order_id.alias("order_id"),
-                         F.lit("Online").alias("payment_type"), F.lit("Pending").alias("payment_status"),
-                         intent.alias("payment_intent_id"),
-                         (F.col("total_price") * 100).cast("long").alias("amount_minor"), at.alias("created_at"))
-    rejected = priced.filter(F.col("reject_reason").isNotNull()).select("cart_id", "buyer_id", "reject_reason")
-    return {"orders": orders.drop("cart_id"), "order_items": items, "shipping_info": shipping,
-            "payments": payments, "rejected": rejected}
+    priced = price_carts(carts.withColumnRenamed("id", "cart_id"), cart_items, products)
+    ok = priced.where("reject_reason is null").withColumnRenamed("cart_id", "order_id")
+    orders = ok.select(F.col("order_id").alias("id"), "buyer_id", "total_price", F.lit(TAX_RATE).cast("decimal(10,2)").alias("tax_price"),
+                       "shipping_price", F.lit("Pending").alias("order_status"),
+                       F.lit(None).cast("timestamp_ntz").alias("paid_at"), F.col("submitted_at").alias("created_at"))
+    catalog = products.select(F.col("id").alias("product_id"), F.col("price").cast("decimal(10,2)").alias("price"),
+                              F.coalesce(F.get("images", F.lit(0)).getField("url"), F.lit("")).alias("image"), F.col("name").alias("title"))
+    lines = (cart_items.withColumnRenamed("cart_id", "order_id").join(ok.select("order_id"), "order_id", "left_semi")
+                       .join(catalog, "product_id").select("id", "order_id", "product_id", "quantity", "price", "image", "title"))
+    payments = ok.where("payment_intent_id is not null").select(
+        "order_id", F.lit("Online").alias("payment_type"), F.lit("Pending").alias("payment_status"), "payment_intent_id",
+        (F.col("total_price") * 100).cast("long").alias("charge_minor"))
+    return {"orders": orders, "order_items": lines, "shipping_info": ok.select("order_id", *SHIPPING_FIELDS), "payments": payments,
+            "rejected_carts": priced.where("reject_reason is not null").select("cart_id", "buyer_id", "reject_reason")}
+
+
+def bought_together(orders: DataFrame, order_items: DataFrame, k: int = 8) -> DataFrame:
+    """For every product, the ``k`` others that most confirmed orders hold along with it, ties to lower ids.
+
+    Pairs are made within one order, whose size doesn't grow with the table,
+    and summed before products meet.
+    """
+    confirmed = orders.where("paid_at is not null or order_status <> 'Pending'").select(F.col("id").alias("order_id"))
+    held = order_items.select("order_id", "product_id").join(confirmed, "order_id", "left_semi").distinct()
+    pairs = (held.join(held.withColumnRenamed("product_id", "other_id"), "order_id").where("product_id <> other_id")
+                 .groupBy("product_id", "other_id").agg(F.count("*").alias("common_orders")))
+    return top_k_per_key(pairs, ["product_id"], [F.col("common_orders").desc(), F.col("other_id").asc()], k)
 
 
 def confirm_cod(requests: DataFrame, orders: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:

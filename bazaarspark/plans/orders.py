@@ -70,3 +70,87 @@ SELECT o.id AS order_id,
 FROM shop_orders o JOIN users u ON u.id = o.buyer_id LEFT JOIN f ON f.order_id = o.id
 WHERE o.order_status IN ('Processing', 'Shipped', 'Delivered')
 """
+
+
+def _checkout(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Publish all tables that checkout writes for the accepted carts, and return one."""
+    tables = ops.checkout_tables(*(read_table(spark, source_dir, t) for t in ("carts", "cart_items", "products")))
+    return published(spark, "checkout", tables | {"result": tables[table]})
+
+
+def order_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New orders of accepted carts."""
+    return _checkout(spark, source_dir, "orders")
+
+
+def order_line_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New order lines of accepted carts, at catalog prices."""
+    return _checkout(spark, source_dir, "order_items")
+
+
+def order_shipping_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping rows of accepted carts, as typed."""
+    return _checkout(spark, source_dir, "shipping_info")
+
+
+def order_payment_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending online payments of accepted carts."""
+    return _checkout(spark, source_dir, "payments")
+
+
+# Accepted carts with their totals, shared by the statements below.
+ACCEPTED_CARTS_CTE = """
+l AS (
+  SELECT ci.cart_id, bool_or(p.id IS NULL OR ci.quantity > p.stock) AS bad, SUM(p.price * ci.quantity) AS subtotal
+  FROM cart_items ci LEFT JOIN products p ON p.id = ci.product_id GROUP BY ci.cart_id),
+c AS (
+  SELECT carts.*, CASE WHEN subtotal >= 50 THEN 0 ELSE 2 END AS shipping,
+         round(CAST(subtotal AS DECIMAL(20,2)) * 1.18 + CASE WHEN subtotal >= 50 THEN 0 ELSE 2 END) AS total
+  FROM carts JOIN l ON l.cart_id = carts.id
+  WHERE NOT bad AND full_name <> '' AND state <> '' AND city <> '' AND country <> '' AND address <> ''
+    AND pincode <> '' AND phone <> '')"""
+
+ORDER_ROWS_SQL = f"""
+WITH {ACCEPTED_CARTS_CTE}
+SELECT id, buyer_id, CAST(total AS DECIMAL(20,2)) AS total_price, CAST(0.18 AS DECIMAL(10,2)) AS tax_price,
+       CAST(shipping AS DECIMAL(10,2)) AS shipping_price, 'Pending' AS order_status, CAST(NULL AS TIMESTAMP) AS paid_at,
+       submitted_at AS created_at
+FROM c
+"""
+
+ORDER_LINE_ROWS_SQL = f"""
+WITH {ACCEPTED_CARTS_CTE}
+SELECT ci.id, ci.cart_id AS order_id, ci.product_id, ci.quantity, CAST(p.price AS DECIMAL(10,2)) AS price,
+       COALESCE(p.images[1].url, '') AS image, p.name AS title
+FROM cart_items ci JOIN c ON c.id = ci.cart_id JOIN products p ON p.id = ci.product_id
+"""
+
+ORDER_SHIPPING_ROWS_SQL = f"""
+WITH {ACCEPTED_CARTS_CTE}
+SELECT id AS order_id, full_name, state, city, country, address, pincode, phone FROM c
+"""
+
+ORDER_PAYMENT_ROWS_SQL = f"""
+WITH {ACCEPTED_CARTS_CTE}
+SELECT id AS order_id, 'Online' AS payment_type, 'Pending' AS payment_status, payment_intent_id,
+       CAST(total * 100 AS BIGINT) AS charge_minor
+FROM c WHERE payment_intent_id IS NOT NULL
+"""
+
+
+def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to eight products most often ordered along with each product."""
+    return ops.bought_together(read_table(spark, source_dir, "shop_orders"), read_table(spark, source_dir, "order_items"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH h AS (
+  SELECT DISTINCT oi.order_id, oi.product_id FROM order_items oi JOIN shop_orders o ON o.id = oi.order_id
+  WHERE o.paid_at IS NOT NULL OR o.order_status <> 'Pending'),
+p AS (
+  SELECT a.product_id, b.product_id AS other_id, COUNT(*) AS common_orders
+  FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY common_orders DESC, other_id) AS position FROM p)
+WHERE position <= 8
+"""

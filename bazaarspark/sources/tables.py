@@ -83,6 +83,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "search_queries": _schema(
         ("query_id", _L), ("user_id", _L), ("asked_at", _TS), ("prompt", _S),
         ("intent_reply", _S), ("ranking_reply", _S)),
+    "carts": _schema(
+        ("id", _L), ("buyer_id", _L), ("full_name", _S), ("state", _S), ("city", _S), ("country", _S), ("address", _S),
+        ("pincode", _S), ("phone", _S), ("payment_intent_id", _S), ("submitted_at", _TS)),
+    "cart_items": _schema(("id", _L), ("cart_id", _L), ("product_id", _L), ("quantity", _I)),
 }
 
 SHOP_TABLES = tuple(SCHEMAS)
