@@ -105,8 +105,20 @@ class PieceCoder(dict):
         self.pairs[left, right] = known
         return known
 
-    def _path(self, word: str) -> list[int | str]:
-        best, back = [0.0] + [None] * len(word), [None] * (len(word) + 1)
+    def _merge_path(self, word: str) -> list[int | str]:
+        """The pieces that merging leaves; a character that no piece spells stands for itself."""
+        ends, known = [None] * (len(word) + 1), self.pairs.get
+        for at, (length, piece) in self.automaton.iter(word):
+            if ends[at + 1] is None:
+                before = ends[at + 1 - length]
+                # Nothing merges with the start or an unknown character.
+                if before is None or (stay := known((before, piece))) or stay is None and self._stay(before, piece):
+                    ends[at + 1] = piece
+        return self._back(word, ends)
+
+    def _best_path(self, word: str) -> list[int | str]:
+        """The pieces whose scores have the highest sum; unknown characters cost more than any piece."""
+        best, ends = [0.0] + [None] * len(word), [None] * (len(word) + 1)
         matches, held = self.automaton.iter(word), None
         for end in range(1, len(word) + 1):
             while held := held or next(matches, None):
@@ -114,19 +126,18 @@ class PieceCoder(dict):
                 if at + 1 != end:
                     break
                 held, start = None, end - length
-                if self.merges:
-                    if back[end] is not None:
-                        continue
-                    if start == 0 or isinstance(back[start], str) or back[start] is not None and self._stay(back[start], piece):
-                        best[end], back[end] = 0.0, piece
-                elif best[start] is not None and (best[end] is None or best[start] + self.scores[piece] > best[end]):
-                    best[end], back[end] = best[start] + self.scores[piece], piece
-            if back[end] is None and word[end - 1] not in self.ids:
-                best[end], back[end] = (best[end - 1] or 0.0) - 1e6, word[end - 1]
+                if best[end] is None or best[start] + self.scores[piece] > best[end]:
+                    best[end], ends[end] = best[start] + self.scores[piece], piece
+            if word[end - 1] not in self.ids and (best[end] is None or best[end - 1] - 1e6 > best[end]):
+                best[end], ends[end] = best[end - 1] - 1e6, None
+        return self._back(word, ends)
+
+    def _back(self, word: str, ends: list[int | None]) -> list[int | str]:
         path, at = [], len(word)
         while at:
-            path.append(back[at])
-            at -= 1 if isinstance(back[at], str) else self.lengths[back[at]]
+            piece = ends[at]
+            path.append(word[at - 1] if piece is None else piece)
+            at -= 1 if piece is None else self.lengths[piece]
         return path[::-1]
 
     def __missing__(self, word: str) -> bytes:
@@ -134,7 +145,8 @@ class PieceCoder(dict):
             self.clear()
         # Pieces of several spaces can be merged in more than one way, so words after a run of them are merged directly.
         direct = self.merges and word.startswith(2 * SPACE)
-        path = [self.ids.get(x, x) for x in self._merged(word)] if direct else self._path(word)
+        path = ([self.ids.get(x, x) for x in self._merged(word)] if direct else
+                self._merge_path(word) if self.merges else self._best_path(word))
         ids = []
         for x in path:
             if not isinstance(x, str):
