@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaarspark.functions.jsontext import is_json
 from bazaarspark.functions.ranking import global_position, page_of, position_within, top_k, top_k_per_key
 from bazaarspark.functions.rules import paid, wall_clock
 from bazaarspark.functions.text import contains_pattern
@@ -198,3 +199,31 @@ def product_documents(products: DataFrame, reviews: DataFrame, users: DataFrame,
     return pages.join(sale, "id", "left").join(shown, "id", "left").select(
         "id", "name", "price", "category", "ratings", "stock", "vendor_id", "review_count", "flash_sale_id", "discount_percent",
         "review_position", "review_id", "rating", "comment", "review_images", "reviewed_at", "reviewer_name", "reviewer_avatar")
+
+
+def product_specifications(products: DataFrame) -> dict[str, DataFrame]:
+    """Every product's specifications as name and value rows.
+
+    Specifications are JSON text: a list of objects with ``key`` and
+    ``value``, or one object whose members are the names and values (of a
+    repeated name the last counts). Text is kept as stored, numbers and
+    booleans as their JSON text. Returns ``result`` and ``unreadable``: the
+    products whose specifications are no complete JSON value.
+    """
+    text = F.col("specifications")
+    read = F.coalesce(is_json(text), F.lit(False))
+    rows = products.select(F.col("id").alias("product_id"), "specifications", read.alias("_read"))
+    start = F.regexp_extract(text, r"^\s*(.)", 1)
+    listed = (rows.filter(F.col("_read") & (start == "["))
+                  .select("product_id", F.explode(F.from_json(text, "array<string>")).alias("_entry"))
+                  .filter(F.col("_entry").rlike(r"^\s*\{"))
+                  .select("product_id", F.from_json("_entry", "key string, value string").alias("_e"))
+                  .select("product_id", F.col("_e.key").alias("name"), F.col("_e.value").alias("value"))
+                  .filter(F.col("name").isNotNull()))
+    members = (rows.filter(F.col("_read") & (start == "{"))
+                   .select("product_id", F.posexplode(F.map_entries(F.from_json(text, "map<string,string>"))).alias("_at", "_e"))
+                   .groupBy("product_id", F.col("_e.key").alias("name"))
+                   .agg(F.max_by(F.struct("_e.value"), "_at").alias("_last"))
+                   .select("product_id", "name", F.col("_last.value").alias("value")))
+    return {"result": listed.unionByName(members).distinct(),
+            "unreadable": rows.filter(~F.col("_read") & text.isNotNull()).select("product_id", "specifications")}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import catalog as ops
 from bazaarspark.plans.dashboard import AS_OF
+from bazaarspark.plans.publishing import published
 from bazaarspark.sources.tables import read_table
 
 _REVIEW_COUNTS = "rc AS (SELECT product_id, COUNT(*) AS n FROM reviews GROUP BY product_id)"
@@ -152,3 +153,8 @@ SELECT p.id, p.name, p.price, p.category, p.ratings, p.stock, p.vendor_id, COALE
 FROM products p LEFT JOIN rc ON rc.product_id = p.id LEFT JOIN r ON r.product_id = p.id
 LEFT JOIN s ON s.product_id = p.id AND s.k = 1
 """
+
+
+def product_specifications_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name and value rows of every product's specifications; products that can't be read are published apart."""
+    return published(spark, "specifications", ops.product_specifications(read_table(spark, source_dir, "products")))

@@ -20,6 +20,7 @@ Snapshots are the stored tables plus the accumulated deltas, read on demand.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -224,10 +225,10 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
 
     ``tables`` holds the stored payments, shop_orders, order_items, products
     and vendor_accounts. Per batch, into partitions named by the batch id:
-    the updated intent statuses; the orders that were Pending and whose
+    the updated intent statuses, and the orders that were Pending and whose
     intent has a success, with the first success's delivery time as paid
-    time; and the vendor sales of those orders' lines. Stock and balances
-    are derived on read from the set of finalized orders, so an order
+    time. Stock, vendor sales and balances are derived on read from the set
+    of finalized orders, so no batch reads the order lines and an order
     touched again by later deliveries is still applied once.
     """
     payments, orders = tables["payments"], tables["shop_orders"]
@@ -242,11 +243,6 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
                           .join(intents, "payment_intent_id").join(pending, "order_id", "left_semi")
                           .select("order_id", F.col("first_success_at").alias("paid_at")))
         _write_batch(finalized, f"{out_dir}/finalized", batch_id)
-        finalized_orders = (orders.join(finalized.select(F.col("order_id").alias("id")), "id", "left_semi")
-                                  .withColumn("order_status", F.lit("Processing")))
-        sales = vendor_ops.vendor_sales(tables["order_items"], finalized_orders, tables["products"],
-                                        tables["vendor_accounts"])
-        _write_batch(sales, f"{out_dir}/vendor_sales", batch_id)
         batch.unpersist()
 
     q = (intent_updates(stream).writeStream.outputMode("update").foreachBatch(publish)
@@ -256,9 +252,6 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
 
 
 FINALIZED_SCHEMA = "order_id bigint, paid_at timestamp_ntz"
-VENDOR_SALE_SCHEMA = ("order_item_id bigint, vendor_id bigint, order_id bigint, product_id bigint, quantity int, "
-                      "sale_amount decimal(12,2), commission_rate decimal(5,2), commission_amount decimal(12,2), "
-                      "vendor_earnings decimal(12,2), payout_status string, sale_date timestamp_ntz")
 
 
 def webhook_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -269,9 +262,9 @@ def webhook_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataF
     """
     status = read_intent_status(spark, out_dir)
     finalized = latest_by_key(_empty_parts(spark, f"{out_dir}/finalized", FINALIZED_SCHEMA), "order_id")
-    # A line's sale rows from different batches are identical but for the batch id.
-    sales = (_empty_parts(spark, f"{out_dir}/vendor_sales", VENDOR_SALE_SCHEMA)
-             .dropDuplicates(["order_item_id"]).drop("batch_id"))
+    moved = (tables["shop_orders"].join(finalized.select(F.col("order_id").alias("id")), "id", "left_semi")
+                                  .withColumn("order_status", F.lit("Processing")))
+    sales = vendor_ops.vendor_sales(tables["order_items"], moved, tables["products"], tables["vendor_accounts"])
     payments = (tables["payments"].join(status.select("payment_intent_id", F.col("status").alias("_s")),
                                         "payment_intent_id", "left")
                                   .withColumn("payment_status", F.coalesce("_s", "payment_status")).drop("_s"))
@@ -300,3 +293,46 @@ def webhook_result(spark: SparkSession, out_dir: str, tables: dict[str, DataFram
         F.when(finalize, F.lit("Processing")).otherwise(F.col("stored_status")).alias("order_status"),
         F.when(finalize, F.col("first_success_at")).otherwise(F.col("stored_paid_at")).alias("paid_at"),
         finalize.alias("order_finalized"))
+
+
+DEAD_LETTER_SCHEMA = "event_id string, received_at timestamp_ntz, payload string, reason string"
+
+
+def unusable(decoded: DataFrame, payments: DataFrame) -> DataFrame:
+    """Deliveries that can't be applied, each with the first reason that holds."""
+    json = F.coalesce(is_json(F.col("payload")), F.lit(False))
+    broken = decoded.filter(~F.col("valid")).withColumn("reason", F.when(json, "missing_field").otherwise("invalid_json"))
+    unknown = (acting(decoded).join(payments.select("payment_intent_id"), "payment_intent_id", "left_anti")
+                              .withColumn("reason", F.lit("unknown_intent")))
+    return broken.unionByName(unknown).select("event_id", "received_at", "payload", "reason")
+
+
+def run_dead_letters(spark: SparkSession, stream: DataFrame, payments: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Write deliveries that can't be applied to a quarantine folder while the stream is read; restartable."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(unusable(decode_events(batch), payments), f"{out_dir}/quarantine", batch_id)
+
+    (stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{checkpoint}/quarantine")
+           .trigger(availableNow=True).start().awaitTermination())
+
+
+def read_dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per quarantined event: reason, payload, first and last delivery and their number."""
+    rows = _empty_parts(spark, f"{out_dir}/quarantine", DEAD_LETTER_SCHEMA)
+    return rows.groupBy("event_id").agg(
+        F.min_by("reason", "received_at").alias("reason"), F.min_by("payload", "received_at").alias("payload"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
+        F.count_distinct("received_at").alias("deliveries"))
+
+
+def changed_tables(snapshots: dict[str, DataFrame]) -> DataFrame:
+    """Payments, orders, products and vendors of ``webhook_snapshots`` in one frame: the columns that a payment can change."""
+    parts = {
+        "payments": snapshots["payments"].select("id", "payment_status"),
+        "shop_orders": snapshots["shop_orders"].select("id", "order_status", "paid_at"),
+        "products": snapshots["products"].select("id", F.col("stock").cast("long").alias("stock")),
+        "vendor_accounts": snapshots["vendor_balances"].select(F.col("vendor_id").alias("id"), "pending_balance"),
+    }
+    names = ("table_name", "id", "payment_status", "order_status", "paid_at", "stock", "pending_balance")
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                            [part.withColumn("table_name", F.lit(name)) for name, part in parts.items()]).select(*names)
