@@ -23,7 +23,7 @@ from bazaarspark.session import checkpointed
 UNDETERMINED = "und"
 SLOT_BITS = 20
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ class _WordCodes(dict):
     """64-bit code of each word, remembered while it fits."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         code = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         return code

@@ -7,7 +7,8 @@ import re
 import struct
 import unicodedata
 
-WORDS_KEPT = 500_000
+#: Python workers outlive their tasks, and so do the words they keep: about 80 MB for twice this number.
+WORDS_KEPT = 200_000
 #: Before a single space that begins a word, every text can be cut without changing its ids.
 _WORD_START = re.compile(r" (?=\S)")
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
