@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarspark.llm.common import bound_batches, fold, whole_text
+from bazaarspark.llm.common import bound_batches, fold
 from bazaarspark.llm.fingerprints import fingerprint_with_edits
 from bazaarspark.llm.language_model import fit_bigrams, score_texts
 from bazaarspark.llm.languages import fit_languages, identify_languages
 from bazaarspark.llm.near_duplicates import near_duplicates
 from bazaarspark.llm.neighbours import nearest_neighbours
 from bazaarspark.llm.packing import pack_documents
-from bazaarspark.llm.pieces import decode_pieces, encode_pieces
+from bazaarspark.llm.pieces import encode_and_check
 from bazaarspark.llm.quality import fit_quality, measured
 from bazaarspark.llm.secret_scan import find_secrets
 from bazaarspark.llm.token_records import read_index, write_records
@@ -84,10 +84,9 @@ def neighbours_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def pieces_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they spell its text again."""
     bound_batches(spark)
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = documents(spark, source_dir).select("doc_id", whole_text().alias("text")).withColumn("ids", encode_pieces(F.col("text"), model))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                        (decode_pieces(F.col("ids"), model) == F.col("text")).alias("round_trip"))
+    coded = documents(spark, source_dir).select(
+        "doc_id", encode_and_check(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.round_trip")
 
 
 def language_model_job(spark: SparkSession, source_dir: str) -> DataFrame:

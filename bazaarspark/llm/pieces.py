@@ -175,15 +175,33 @@ def piece_coder(path: str) -> PieceCoder:
     return PieceCoder(path)
 
 
+def _lists(coded: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in coded)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+
+
 def encode_pieces(text: Column, model: str) -> Column:
     """array<int>: piece ids of each whole text; empty for a missing or empty text."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = piece_coder(model)
-        coded = [coder.encode(x) for x in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(x) // 4 for x in coded)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+        return _lists([piece_coder(model).encode(x) for x in texts.to_pylist()])
+
+    return encode(text)
+
+
+def encode_and_check(text: Column, model: str) -> Column:
+    """struct<ids array<int>, round_trip boolean>: piece ids of each whole text, and whether they spell it again.
+
+    A missing text counts as empty.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,round_trip:boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        coder, texts = piece_coder(model), texts.to_pylist()
+        coded = [coder.encode(x) for x in texts]
+        same = [coder.decode(ids) == (x or "") for ids, x in zip(coded, texts)]
+        return pa.StructArray.from_arrays([_lists(coded), pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     return encode(text)
 
@@ -193,7 +211,8 @@ def decode_pieces(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        coder = piece_coder(model)
-        return pa.array([None if x is None else coder.decode(np.array(x, "<u4").tobytes()) for x in rows.to_pylist()], pa.string())
+        coder, values, ends = piece_coder(model), rows.values.to_numpy(zero_copy_only=False).astype("<u4"), rows.offsets.to_pylist()
+        return pa.array([coder.decode(values[a:b].tobytes()) if there else None
+                         for a, b, there in zip(ends, ends[1:], rows.is_valid().to_pylist())], pa.string())
 
     return decode(ids)

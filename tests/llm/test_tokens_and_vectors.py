@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from bazaarspark.llm.neighbours import hilbert_keys, nearest_neighbours
 from bazaarspark.llm.packing import pack_documents, plan
-from bazaarspark.llm.pieces import decode_pieces, encode_pieces
+from bazaarspark.llm.pieces import decode_pieces, encode_and_check, encode_pieces
 from bazaarspark.llm.token_records import frame, read_index, read_tokens, unframe, write_records
 from bazaarspark.llm.tokens import word_encoder
 
@@ -89,8 +89,9 @@ def test_pieces_equal_the_library_and_spell_the_text(spark, odd_docs):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     docs = odd_docs.select("text").unionByName(spark.createDataFrame([(t,) for t in SPACES], "text string"))
     coded = docs.withColumn("ids", encode_pieces(F.col("text"), path)).withColumn("again", decode_pieces(F.col("ids"), path))
-    for r in coded.collect():
+    for r in coded.withColumn("both", encode_and_check(F.col("text"), path)).collect():
         assert r.ids == library.encode(r.text or "") and r.again == (r.text or "")
+        assert r.both.ids == r.ids and r.both.round_trip
 
 
 def test_hilbert_neighbours_touch():
