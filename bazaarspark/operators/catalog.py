@@ -213,15 +213,17 @@ def product_specifications(products: DataFrame) -> dict[str, DataFrame]:
     text = F.col("specifications")
     read = F.coalesce(is_json(text), F.lit(False))
     rows = products.select(F.col("id").alias("product_id"), "specifications", read.alias("_read"))
+    # Numbers are put in quotes, or parsing would shorten 1.50 to 1.5; \G steps over whole strings.
+    quoted = F.regexp_replace(text, r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
     start = F.regexp_extract(text, r"^\s*(.)", 1)
     listed = (rows.filter(F.col("_read") & (start == "["))
-                  .select("product_id", F.explode(F.from_json(text, "array<string>")).alias("_entry"))
+                  .select("product_id", F.explode(F.from_json(quoted, "array<string>")).alias("_entry"))
                   .filter(F.col("_entry").rlike(r"^\s*\{"))
                   .select("product_id", F.from_json("_entry", "key string, value string").alias("_e"))
                   .select("product_id", F.col("_e.key").alias("name"), F.col("_e.value").alias("value"))
                   .filter(F.col("name").isNotNull()))
     members = (rows.filter(F.col("_read") & (start == "{"))
-                   .select("product_id", F.posexplode(F.map_entries(F.from_json(text, "map<string,string>"))).alias("_at", "_e"))
+                   .select("product_id", F.posexplode(F.map_entries(F.from_json(quoted, "map<string,string>"))).alias("_at", "_e"))
                    .groupBy("product_id", F.col("_e.key").alias("name"))
                    .agg(F.max_by(F.struct("_e.value"), "_at").alias("_last"))
                    .select("product_id", "name", F.col("_last.value").alias("value")))
