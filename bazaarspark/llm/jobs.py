@@ -15,8 +15,9 @@ from bazaarspark.llm.near_duplicates import near_duplicates
 from bazaarspark.llm.neighbours import nearest_neighbours
 from bazaarspark.llm.packing import pack_documents
 from bazaarspark.llm.pieces import encode_and_check
-from bazaarspark.llm.quality import fit_quality, measured
+from bazaarspark.llm.quality import fit_quality
 from bazaarspark.llm.secret_scan import find_secrets
+from bazaarspark.llm.text_statistics import measured
 from bazaarspark.llm.token_records import read_index, write_records
 from bazaarspark.session import checkpointed, delete_at_exit, shared_work_dir
 

@@ -96,14 +96,15 @@ def _sketch(text: Column, words: int, trees: int, length: int) -> Column:
 def _verifier(threshold: float):
     def verify(group: pa.Table) -> pa.Table:
         """Links between two blocks: per document the copies that it is linked to and the root of its group."""
-        group = group.sort_by("rep")
-        reps = group["rep"].to_numpy()
-        first = np.flatnonzero(np.concatenate([[True], reps[1:] != reps[:-1]]))
-        group = group.take(pa.array(first)).sort_by([("grams", "ascending"), ("rep", "ascending")]).combine_chunks()
+        # Memory matters here: only narrow columns are sorted, and the n-grams are copied once.
+        reps, sizes = group["rep"].to_numpy(), group["grams"].to_numpy()
+        order = np.lexsort((reps, sizes))
+        group = group.take(pa.array(order[np.concatenate([[True], np.diff(reps[order]) != 0])])).combine_chunks()
         reps, sizes, copies, side = (group[c].to_numpy() for c in ("rep", "grams", "copies", "side"))
         same = group["i"][0] == group["j"][0]
-        flat = group["hashes"].combine_chunks()
-        _, ids = np.unique(flat.flatten().to_numpy(), return_inverse=True)
+        flat = group["hashes"].combine_chunks().flatten().to_numpy()
+        ids = np.searchsorted(np.unique(flat), flat).astype(np.int32)
+        del group, flat
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         seen, links, root = np.zeros(ids.max() + 1, bool), np.zeros(len(reps), np.int64), list(range(len(reps)))
 

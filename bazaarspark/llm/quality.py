@@ -12,41 +12,16 @@ import operator
 import re
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarspark.llm.common import bound_batches
-
-STATISTICS = ("characters", "word_length", "distinct_words", "repeated_next", "distinct_lines", "line_length",
-              "upper_case", "digits", "marks", "symbols", "wordless")
 MAX_TRAINING_ROWS = 200_000
 
 Rule = tuple[tuple[int, str, float], ...]
 
 
-def _statistics(text: str) -> list[float]:
-    words, lines, raw = text.split(), text.split("\n"), text.encode("utf-8", "surrogatepass")
-    n, size = max(len(words), 1), max(len(raw), 1)
-    without = lambda drop: (len(raw) - len(raw.translate(None, drop))) / size
-    return [float(len(text)), sum(map(len, words)) / n, len(set(words)) / n,
-            sum(map(operator.eq, words, words[1:])) / n, len(set(lines)) / len(lines), len(text) / len(lines),
-            without(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), without(b"0123456789"), without(b".,;:!?"),
-            without(b"#$%&*+/<=>@[\\]^_`{|}~\"'()-"), (n - sum(map(str.isalpha, (w[:1] for w in words)))) / n]
-
-
-def text_statistics(text: Column) -> Column:
-    """The numbers named in STATISTICS, of the whole text; a missing text counts as empty."""
-
-    @F.arrow_udf("array<double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([_statistics(x or "") for x in texts.to_pylist()], pa.list_(pa.float64()))
-
-    return measure(text)
-
-
 @dataclass(frozen=True)
 class RuleEnsemble:
     """An intercept and the weight of each rule."""
@@ -103,9 +78,3 @@ def fit_quality(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: f
         weights, intercept = lasso.coefficients.toArray().tolist(), lasso.intercept
     rows.unpersist()
     return RuleEnsemble(intercept, tuple((rule, w) for rule, w in zip(rules, weights) if w))
-
-
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the column ``statistics``."""
-    bound_batches(docs.sparkSession)
-    return docs.withColumn("statistics", text_statistics(F.col(text)))

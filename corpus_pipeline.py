@@ -15,8 +15,9 @@ from bazaarspark.llm.jobs import documents, tokenizer_file
 from bazaarspark.llm.languages import UNDETERMINED, fit_languages, language_of
 from bazaarspark.llm.near_duplicates import near_duplicates, one_of_each
 from bazaarspark.llm.packing import pack_documents
-from bazaarspark.llm.quality import fit_quality, measured
+from bazaarspark.llm.quality import fit_quality
 from bazaarspark.llm.secret_scan import find_secrets, redact
+from bazaarspark.llm.text_statistics import measured
 from bazaarspark.session import checkpointed
 
 LEAST_LANGUAGE_SCORE = 0.5

@@ -14,8 +14,9 @@ from bazaarspark.llm.fingerprints import fingerprint_with_edits
 from bazaarspark.llm.language_model import LogFrequencyFilter, fit_bigrams, score_texts
 from bazaarspark.llm.languages import fit_languages, identify_languages
 from bazaarspark.llm.near_duplicates import near_duplicates, one_of_each, prefix_length
-from bazaarspark.llm.quality import fit_quality, measured
+from bazaarspark.llm.quality import fit_quality
 from bazaarspark.llm.secret_scan import find_secrets, redact
+from bazaarspark.llm.text_statistics import measured
 
 from .conftest import ODD_ROWS, documents, sentence
 
