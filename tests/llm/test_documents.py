@@ -48,9 +48,9 @@ def test_quality_rules_find_junk_that_was_held_out(spark, odd_docs, no_docs):
 
 
 def test_secrets_are_listed_judged_and_redacted(spark, odd_docs, no_docs):
-    # Made-up credentials: one of a single owner, one that every owner copied.
+    # Made-up credentials: one of a single owner, one that every owner wrote in a text of its own.
     own, copied = "q7Rz81LmXw02", "k3Jd92PsTv44"
-    rows = [(i, f"see token = {copied} here") for i in range(9)] + [(20, f'é "password": "{own}"'), (21, "secret: short"), (22, "a" * 32)]
+    rows = [(i, f"{i:03} token = {copied} here {i}") for i in range(9)] + [(20, f'é "password": "{own}"'), (21, "secret: short"), (22, "a" * 32)]
     docs = documents(spark, rows).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 5))
     found = {r.doc_id: r for r in find_secrets(docs).collect()}
     assert found[0].spans == "assign:4:24" and found[0].n_live == 0
@@ -63,6 +63,22 @@ def test_secrets_are_listed_judged_and_redacted(spark, odd_docs, no_docs):
     assert redact(odd_docs, find_secrets(odd_docs)).columns == odd_docs.columns
 
 
+def test_copies_of_a_document_or_passage_do_not_make_an_example(spark):
+    # Made-up credentials: in exact copies, in near copies, in a passage that different texts share, and a real example.
+    exact, near, passage, example = (f"ghp_{x * 3}" for x in ("aB3dE6gH9", "kL2mN5pQ8", "rS1tU4vW7", "xY6zA9bC2"))
+    around = sentence(3, 12)
+    rows = [(i, f"{sentence(1)} {exact} {sentence(2)}") for i in range(8)]
+    rows += [(10 + i, f"{sentence(4, 200)} odd{i} {near} own{i} {sentence(5, 200)}") for i in range(8)]
+    rows += [(20 + i, f"{sentence(20 + i)} {around} {passage} {around} {sentence(40 + i)}") for i in range(8)]
+    rows += [(30 + i, f"{sentence(60 + i)} {example} {sentence(80 + i)}") for i in range(8)]
+    docs = documents(spark, rows).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 10))
+    found = {r.doc_id: r for r in find_secrets(docs).collect()}
+    assert all(r.spans.startswith("provider:") for r in found.values())
+    assert all((r.n_live, r.examples) == ((1, "") if i < 30 else (0, r.spans)) for i, r in found.items())
+    texts = " ".join(r.text for r in redact(docs, find_secrets(docs)).collect())
+    assert not any(x in texts for x in (exact, near, passage)) and example in texts
+
+
 def _brute_force(rows, threshold=0.8):
     grams = [frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if (w := (t or "").lower().split()) else frozenset() for _, t in rows]
     near = lambda a, b: bool(a and b) and len(a & b) / len(a | b) >= threshold
