@@ -1,11 +1,12 @@
 """Scores of texts under a bigram model held in a log-frequency Bloom filter.
 
 The filter stores only that an n-gram reached a count level: a count is read by
-asking for one level after another until the answer is no. It holds word pairs
-that make up at least a fixed share of all tokens, so their number, and with it
-the filter's size, has a bound that doesn't depend on the corpus. Probabilities
-of single words are exact. Those of frequent words, whose number has the same
-kind of bound, are looked up in a broadcast table; all others are joined.
+asking for one level after another until the answer is no. It holds every word
+pair that occurs more than once, so it grows with the corpus; tasks fill it in
+parts, by ranges of the pairs' hashes. A small filter goes to every task whole.
+The parts of a larger one are each asked for the pairs in their range.
+Counts of single words are exact. Those of the most frequent words, up to a
+fixed number, are broadcast; all others are joined.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +25,19 @@ from bazaarspark.llm.common import map_batches
 from bazaarspark.session import checkpointed
 
 END = b"\n"
-#: A word is frequent if it is one in so many tokens; there can't be more of them than that.
+#: So many words are told to every task at most, the most frequent ones.
 FREQUENT = 1 << 19
-#: The same for words whose pairs are counted, and for pairs that are kept.
-PAIRED = 1 << 12
-KEPT_PAIRS = 1 << 18
+#: Pairs that occur less often aren't kept.
+LEAST_PAIRS = 2
+#: Tokens whose pairs a task counts before it passes them on.
+COUNTED_AT_ONCE = 2_000_000
 DISCOUNT = 0.75
 FILTER_BITS = 26
+#: Filter bits for each level of a pair, and in a part at most.
+BITS_PER_LEVEL = 12
+PART_BITS = 22
+#: A filter of more bytes isn't broadcast.
+BROADCAST_BYTES = 64 << 20
 LEVEL = 1.2
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -38,16 +46,24 @@ class LogFrequencyFilter:
     """Approximate counts of 64-bit keys in a fixed number of bits; never below the level that was stored."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, bits: int = FILTER_BITS, level: float = LEVEL):
-        self.bits, self.level, self.words = bits, level, np.zeros(1 << (bits - 3), np.uint8)
+        self.bits, self.level, self.words, self.parts = bits, level, np.zeros(1 << (bits - 3), np.uint8), 0
         levels = np.floor(np.log(np.maximum(counts, 1)) / np.log(level) + 1e-9).astype(int) + 1
         for number in range(1, int(levels.max(initial=0)) + 1):
             for at in self._places(keys[levels >= number], number):
                 np.bitwise_or.at(self.words, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
 
+    @classmethod
+    def joined(cls, words: list[bytes], bits: int) -> LogFrequencyFilter:
+        """One filter of 2**n parts with ``bits`` each, in the order of their ranges of 63-bit keys."""
+        out = cls(np.zeros(0, np.int64), np.zeros(0), 3)
+        out.bits, out.parts, out.words = bits, len(words).bit_length() - 1, np.frombuffer(b"".join(words), np.uint8)
+        return out
+
     def _places(self, keys: np.ndarray, number: int):
         mixed = keys.astype(np.uint64) * np.uint64(_ODD[2]) + np.uint64(number * _ODD[0] & (1 << 64) - 1)
         mixed ^= mixed >> np.uint64(31)
-        return [mixed * np.uint64(odd) >> np.uint64(64 - self.bits) for odd in _ODD]
+        first = keys.astype(np.uint64) >> np.uint64(63 - self.parts) << np.uint64(self.bits) if self.parts else np.uint64(0)
+        return [(mixed * np.uint64(odd) >> np.uint64(64 - self.bits)) + first for odd in _ODD]
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count at the highest level that each key reached, 0 for an unknown key."""
@@ -64,16 +80,21 @@ class LogFrequencyFilter:
 
 @dataclass
 class BigramModel:
-    """Training totals, frequent words (sorted keys, counts), paired words and what they leave to single words."""
+    """Training totals; sorted keys, counts and shares left to single words of frequent words; all words; the filter.
+
+    ``words`` has key, n and left_over, ``filter`` has part and words, one row
+    for each of 2**``parts`` parts with ``bits`` bits.
+    """
 
     tokens: int
     distinct: int
     keys: np.ndarray
     counts: np.ndarray
-    paired: np.ndarray
     left_over: np.ndarray
-    pairs: LogFrequencyFilter
     words: DataFrame
+    filter: DataFrame
+    parts: int
+    bits: int
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -120,40 +141,75 @@ def _count_words(batches):
     yield from out()
 
 
-def fit_bigrams(training: DataFrame, text: str = "text") -> BigramModel:
-    """Count every word of the training texts, and the pairs of common words.
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """63-bit hashes of each word key with the next."""
+    x = words.astype(np.uint64)
+    x = (x[:-1] * np.uint64(_ODD[0]) ^ x[:-1] >> np.uint64(29)) + x[1:] * np.uint64(_ODD[1])
+    x = (x ^ x >> np.uint64(32)) * np.uint64(_ODD[2])
+    return ((x ^ x >> np.uint64(29)) >> np.uint64(1)).astype(np.int64)
+
+
+def _count_pairs(batches):
+    numbers, waiting, size = _Numbers(np.zeros(0, np.int64)), [], 0
+
+    def out():
+        before, pairs = (np.concatenate(x) for x in zip(*waiting))
+        pair, first, n = np.unique(pairs, return_index=True, return_counts=True)
+        for at in range(0, len(pair), 100_000):
+            part = slice(at, at + 100_000)
+            yield _batch(["before", "pair", "n"], before[first[part]], pair[part], n[part])
+
+    for batch in batches:
+        words = _rows([_tokens(x) for x in batch["text"].to_pylist()], numbers, first_end=True)[0]
+        waiting.append((words[:-1], _pairs(words)))
+        size += len(words)
+        if size >= COUNTED_AT_ONCE:
+            yield from out()
+            waiting, size = [], 0
+    if waiting:
+        yield from out()
+
 
-    Words are told apart by 63-bit hashes. A missing text is empty, which is
-    one token: its end.
+def _fill(pairs: DataFrame, parts: int, bits: int) -> DataFrame:
+    """The filter's parts, each filled in one task from the pairs in its range; parts without pairs are empty."""
+
+    def fill(table: pa.Table) -> pa.Table:
+        inside = table.filter(pa.compute.is_valid(table["pair"]))
+        held = LogFrequencyFilter(inside["pair"].to_numpy(), inside["n"].to_numpy() / LEAST_PAIRS, bits)
+        return pa.table({"part": table["part"][:1], "words": pa.array([held.words.tobytes()], pa.binary())})
+
+    every = pairs.sparkSession.range(1 << parts).selectExpr("id as part", "cast(null as long) as pair", "cast(null as long) as n")
+    dealt = pairs.select(F.shiftright("pair", 63 - parts).alias("part") if parts else F.lit(0).cast("long").alias("part"), "pair", "n")
+    return checkpointed(dealt.unionByName(every).groupBy("part").applyInArrow(fill, "part long, words binary"))
+
+
+def fit_bigrams(training: DataFrame, text: str = "text", frequent: int = FREQUENT) -> BigramModel:
+    """Count every word and every pair of words of the training texts.
+
+    Words are told apart by 63-bit hashes, and so are pairs. A missing text is
+    empty, which is one token: its end.
     """
     texts = training.select(F.col(text).alias("text"))
     words = checkpointed(map_batches(texts, _count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Words that are one in FREQUENT tokens or more: at most FREQUENT rows.
-    frequent = words.where(F.col("n") * FREQUENT >= total).orderBy("key").toPandas()
-    keys, counts = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    paired = np.flatnonzero(counts * PAIRED >= total)
-    number = np.full(len(keys) + 1, -1)
-    number[paired] = np.arange(len(paired))
-
-    def count_pairs(batches):
-        numbers, found = _Numbers(keys), [np.zeros(0, np.int64), np.zeros(0, np.int64)]
-        for batch in batches:
-            codes = _rows([_tokens(x) for x in batch["text"].to_pylist()], numbers, first_end=True)[0]
-            word = number[np.where(codes < 0, -1 - codes, len(keys))]
-            pairs, n = np.unique((word[:-1] << 20 | word[1:])[(word[:-1] >= 0) & (word[1:] >= 0)], return_counts=True)
-            both, where = np.unique(np.concatenate([found[0], pairs]), return_inverse=True)
-            found = [both, np.bincount(where, np.concatenate([found[1], n]), len(both)).astype(np.int64)]
-        yield _batch(["pair", "n"], *found)
-
-    # Pairs that are one in KEPT_PAIRS tokens or more: at most KEPT_PAIRS rows.
-    pairs = (map_batches(texts, count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") * KEPT_PAIRS >= total).toPandas())
-    pair, n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    held = LogFrequencyFilter(pair, n)
-    spent = np.bincount(pair >> 20, np.maximum(held.counts(pair) - DISCOUNT, 0), len(paired))
-    left_over = np.maximum(1 - spent / np.maximum(counts[paired], 1), 1e-6)
-    return BigramModel(total, distinct, keys, counts, number, left_over, held, words)
+    # The filter reads a count as that of the highest level reached.
+    level = F.floor(F.log(F.col("n") / LEAST_PAIRS) / float(np.log(LEVEL)) + 1e-9)
+    pairs = checkpointed(map_batches(texts, _count_pairs, "before long, pair long, n long")
+                         .groupBy("pair").agg(F.first("before").alias("before"), F.sum("n").alias("n"))
+                         .where(F.col("n") >= LEAST_PAIRS).withColumn("level", level))
+    levels = pairs.agg(F.coalesce(F.sum(F.col("level") + 1), F.lit(0))).first()[0]
+    size = max(16, (levels * BITS_PER_LEVEL).bit_length())
+    parts, bits = max(0, size - PART_BITS), min(size, PART_BITS)
+    spent = pairs.groupBy(F.col("before").alias("key")).agg(
+        F.sum(F.pow(F.lit(LEVEL), "level") * LEAST_PAIRS - DISCOUNT).alias("spent"))
+    words = checkpointed(words.join(spent, "key", "left").select(
+        "key", "n", F.greatest(1 - F.coalesce("spent", F.lit(0.0)) / F.col("n"), F.lit(1e-6)).alias("left_over")))
+    # The lowest power of two that at most ``frequent`` words reach.
+    reached = words.agg(*[F.count(F.when(F.col("n") >= 1 << k, 1)) for k in range(63)]).first()
+    least = 1 << next((k for k, n in enumerate(reached) if n <= frequent), 62)
+    known = words.where(F.col("n") >= least).orderBy("key").toPandas()
+    return BigramModel(total, distinct, known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64),
+                       known["left_over"].to_numpy(float), words, _fill(pairs, parts, bits), parts, bits)
 
 
 def _rows(tokens: list[list[bytes]], numbers: _Numbers, first_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +219,22 @@ def _rows(tokens: list[list[bytes]], numbers: _Numbers, first_end: bool = False)
     return codes, bounds
 
 
-def score_texts(docs: DataFrame, model: BigramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _ask(asked: DataFrame, model: BigramModel) -> DataFrame:
+    """Counts of the pairs that the filter holds: each part is asked for the pairs in its range."""
+    parts, bits = model.parts, model.bits
+
+    def ask(pairs: pa.Table, words: pa.Table) -> pa.Table:
+        held = LogFrequencyFilter.joined([words["words"][0].as_py()], bits)
+        times = held.counts(pairs["pair"].to_numpy()) * LEAST_PAIRS
+        return pa.table({"pair": pairs["pair"], "times": times}).filter(pa.array(times > 0))
+
+    part = F.shiftright("pair", 63 - parts) if parts else F.lit(0).cast("long")
+    return (asked.select("pair").distinct().withColumn("part", part).groupBy("part")
+                 .cogroup(model.filter.groupBy("part")).applyInArrow(ask, "pair long, times double"))
+
+
+def score_texts(docs: DataFrame, model: BigramModel, key: str = "doc_id", text: str = "text",
+                broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One row per document: key, n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` is the log10 probability of the tokens one by one, with
@@ -171,9 +242,11 @@ def score_texts(docs: DataFrame, model: BigramModel, key: str = "doc_id", text:
     word before into account. Both cover the whole text and its end.
     """
     total, unseen = model.tokens, model.tokens + 0.5 * (model.distinct + 1)
-    single = (model.counts + 0.5) / unseen
-    keys, paired, left_over, held = model.keys, model.paired, model.left_over, model.pairs
-    names = ["id", "n_tokens", "known", "base", "scored", "rare"]
+    keys, counts, left_over = model.keys, np.append(model.counts, 0).astype(float), np.append(model.left_over, 1.0)
+    whole = 1 << model.parts + model.bits - 3 <= broadcast_bytes
+    held = LogFrequencyFilter.joined([r.words for r in sorted(model.filter.collect(), key=lambda r: r.part)], model.bits) if whole else None
+    # A step from one word to the next is left open if a task can't know both words' counts and the pair's.
+    names = ["before", "after", "pair", "n_before", "left_before", "n_after", "times"]
 
     def score(batches):
         numbers = _Numbers(keys)
@@ -181,28 +254,41 @@ def score_texts(docs: DataFrame, model: BigramModel, key: str = "doc_id", text:
             codes, bounds = _rows([_tokens(x) for x in batch["text"].to_pylist()], numbers, first_end=True)
             frequent = codes < 0
             row = np.where(frequent, -1 - codes, len(keys))
-            alone = np.append(single, 1.0)[row]
-            word = paired[row]
-            before, after = word[:-1], word[1:]
-            chance = alone[1:] * np.append(left_over, 1.0)[before]
-            both = np.flatnonzero((before >= 0) & (after >= 0))
-            pair, where = np.unique(before[both] << 20 | after[both], return_inverse=True)
-            chance[both] += (np.maximum(held.counts(pair) - DISCOUNT, 0)[where] / model_counts[row[:-1][both]])
+            n, left = counts[row], left_over[row][:-1]
+            pair = _pairs(np.where(frequent, np.append(keys, 0)[row], codes))
+            times, known = np.zeros(len(pair)), np.zeros(len(pair), bool)
+            if held is not None:
+                asked, where = np.unique(pair, return_inverse=True)
+                times, known = held.counts(asked)[where] * LEAST_PAIRS, frequent[:-1] & frequent[1:]
+            alone = np.where(frequent[1:], (n[1:] + 0.5) / unseen, 1.0)
+            # A pair can't occur more often than its words.
+            more = np.maximum(np.minimum(times, np.minimum(n[:-1], n[1:])) - DISCOUNT, 0) / np.maximum(n[:-1], 1)
+            chance = np.where(known, np.minimum(alone * left + more, 1.0), 1.0)
             sums = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x)])[bounds])
-            rare = ~frequent[1:]
-            ends = np.concatenate([[0], np.cumsum(rare)])[bounds]
-            yield _batch(names, batch["id"], np.diff(bounds), sums(frequent[1:]).round().astype(np.int64), sums(np.log10(alone[1:])),
-                         sums(np.log10(chance)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[1:][rare])))
+            # Frequent words need no join: each gets a number that is no key, so that they don't meet in one task.
+            ends, joined = np.concatenate([[0], np.cumsum(~known)])[bounds], np.where(frequent, -1 - np.arange(len(codes)), codes)
+            steps = [joined[:-1], joined[1:], pair, n[:-1], left, n[1:], times]
+            yield _batch(["id", "n_tokens", "known", "base", "scored", "open"], batch["id"], np.diff(bounds),
+                         sums(frequent[1:]).round().astype(np.int64), sums(np.log10(alone)), sums(np.log10(chance)),
+                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(x[~known]) for x in steps], names)))
 
-    model_counts = model.counts.astype(float)
     kind = docs.schema[key].dataType.simpleString()
+    step = ",".join(f"{name}:{'long' if i < 3 else 'double'}" for i, name in enumerate(names))
     rows = checkpointed(map_batches(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), score,
-                                    f"id {kind}, n_tokens long, known long, base double, scored double, rare array<long>")
+                                    f"id {kind}, n_tokens long, known long, base double, scored double, open array<struct<{step}>>")
                         .withColumn("row", F.monotonically_increasing_id()))
-    probability: Column = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(unseen or 1)))
-    others = (rows.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left")
-                  .groupBy("row").agg(F.sum(probability).alias("rest"), F.count("n").alias("rest_known")))
+    steps = rows.select("row", F.inline("open"))
+    if not whole:
+        steps = steps.drop("times").join(_ask(steps, model), "pair", "left").withColumn("times", F.coalesce("times", F.lit(0.0)))
+    first = model.words.select(F.col("key").alias("before"), F.col("n").alias("n1"), F.col("left_over").alias("left1"))
+    second = model.words.select(F.col("key").alias("after"), F.col("n").alias("n2"))
+    n1, n2, left = F.coalesce("n1", "n_before"), F.coalesce("n2", "n_after"), F.coalesce("left1", "left_before")
+    alone: Column = (n2 + 0.5) / F.lit(float(unseen))
+    more = F.greatest(F.least("times", n1, n2) - DISCOUNT, F.lit(0.0)) / F.greatest(n1, F.lit(1.0))
+    others = (steps.join(first, "before", "left").join(second, "after", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("after") >= 0, F.log10(alone))).alias("rest"), F.count("n2").alias("rest_known"),
+        F.sum(F.log10(F.least(alone * left + more, F.lit(1.0)))).alias("rest_scored")))
     return rows.join(others, "row", "left").select(
         F.col("id").alias(key), "n_tokens", (F.col("known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        (F.col("scored") + F.coalesce("rest", F.lit(0.0))).alias("score"))
+        (F.col("scored") + F.coalesce("rest_scored", F.lit(0.0))).alias("score"))

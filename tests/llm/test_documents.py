@@ -135,6 +135,24 @@ def test_scores_equal_counting_by_hand(spark, odd_docs, no_docs):
     assert score_texts(no_docs, model).count() == 0 and score_texts(odd_docs, fit_bigrams(no_docs)).count() == len(ODD_ROWS)
 
 
+def test_pairs_of_rare_words_count_wherever_they_are_looked_up(spark):
+    rows = [(1, sentence(1, 30_000)), (2, "zig zag"), (3, "zig zag")]
+    docs = documents(spark, rows)
+    count, pairs = Counter(), Counter()
+    for _, text in rows:
+        tokens = ["<end>", *text.split(), "<end>"]
+        count.update(tokens[1:])
+        pairs.update(zip(tokens, tokens[1:]))
+    unseen = sum(count.values()) + 0.5 * (len(count) + 1)
+    read = {p: 2 * 1.2 ** math.floor(math.log(n / 2) / math.log(1.2) + 1e-9) - 0.75 for p, n in pairs.items() if n > 1}
+    left = {w: 1 - sum(n for p, n in read.items() if p[0] == w) / count[w] for w in count}
+    want = sum(math.log10((count[b] + 0.5) / unseen * left[a] + read.get((a, b), 0) / count[a])
+               for a, b in [("<end>", "zig"), ("zig", "zag"), ("zag", "<end>")])
+    for frequent, most in ((1 << 19, 1 << 26), (4, 1 << 26), (4, 0)):
+        found = {r.doc_id: r for r in score_texts(docs, fit_bigrams(docs, frequent=frequent), broadcast_bytes=most).collect()}
+        assert found[2].score == pytest.approx(want) and found[2].score > found[2].base_score + 5
+
+
 def test_filter_counts_stay_within_a_level():
     counts = np.array([1, 2, 7, 100, 12345])
     held = LogFrequencyFilter(np.arange(5), counts, bits=16)
