@@ -3,14 +3,16 @@
 Only the histogram of piece lengths decides how to pack, so the plan is made
 once from at most ``capacity`` numbers. A linear program over configurations
 (sets of lengths that fit in one sequence) is solved by multiplicative
-weights: a knapsack finds the configuration worth most, which then lowers the
-weights of what it covers. Whole multiples of the configurations are kept and
-the rest is packed best-fit, largest first. Every piece then takes the place
-that belongs to its number among the pieces of its length.
+weights: knapsacks find the configurations worth most until every length is
+covered, and lengths that got poorly filled sequences are worth more the next
+time, until no solution can be notably shorter. The solution is rounded to whole
+sequences and what that leaves is packed best-fit, largest first. Every piece
+then takes the place that belongs to its number among the pieces of its length.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 
@@ -26,41 +28,78 @@ from bazaarspark.session import checkpointed
 
 CAPACITY = 4096
 ROUNDS = 40
+#: Share by which the program's solution may exceed the least possible one.
+GAP = 0.002
 PIECES = "id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
-def _dearest(lengths: np.ndarray, worth: np.ndarray, capacity: int) -> Counter:
-    """Unbounded knapsack: the lengths of most worth that fit in the capacity together."""
-    best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    shortest = int(lengths[0])
-    for room in range(shortest, capacity + 1):
-        fit = np.searchsorted(lengths, room, "right")
-        values = best[room - lengths[:fit]] + worth[:fit]
-        k = int(values.argmax())
-        best[room], choice[room] = values[k], lengths[k]
-    found, room = Counter(), capacity
-    while room >= shortest and choice[room]:
-        found[int(choice[room])] += 1
-        room -= int(choice[room])
+def _most_worth(lengths: np.ndarray, worth: np.ndarray, capacity: int) -> np.ndarray:
+    """Unbounded knapsack: the most that lengths which fit together in each room are worth."""
+    best = np.zeros(capacity + 1)
+    fits = np.searchsorted(lengths, np.arange(capacity + 1), "right")
+    for room in range(int(lengths[0]), capacity + 1):
+        fit = fits[room]
+        best[room] = (best[room - lengths[:fit]] + worth[:fit]).max()
+    return best
+
+
+def _cover(lengths: np.ndarray, counts: np.ndarray, worth: np.ndarray, capacity: int) -> list[tuple[Counter, float]]:
+    """Configurations and how often to use each, in fractions, so that they hold exactly all pieces."""
+    left, used = counts.copy(), []
+    while (open_ones := np.flatnonzero(left)).size:
+        best, begun = _most_worth(lengths[open_ones], worth[open_ones], capacity), False
+        for first in open_ones[::-1]:
+            if not left[first]:
+                continue
+            inside, room = Counter({int(first): 1}), capacity - int(lengths[first])
+            value, promised = 0.0, best[room]
+            some = open_ones[left[open_ones] > 0]
+            while fit := int(np.searchsorted(lengths[some], room, "right")):
+                values = best[room - lengths[some[:fit]]] + worth[some[:fit]]
+                # Of equally good ones the longest, so that short pieces stay to fill gaps.
+                k = some[np.flatnonzero(values >= values.max() - 1e-9)[-1]]
+                inside[int(k)] += 1
+                value += worth[k]
+                room -= int(lengths[k])
+            # What the knapsack promised may need lengths that are covered by now: those wait for the next one.
+            if begun and value < promised - 1e-6:
+                continue
+            begun = True
+            which, amount = np.array(list(inside)), np.array(list(inside.values()), float)
+            times = (left[which] / amount).min()
+            rest = left[which] - times * amount
+            left[which] = np.where(rest > 1e-9 * counts[which], rest, 0)
+            used.append((Counter({int(lengths[k]): n for k, n in inside.items()}), float(times)))
+    return used
+
+
+def _solve(pieces: Counter, capacity: int, rounds: int) -> list[tuple[Counter, float]]:
+    """The program's solution: stops when it is within GAP of the bound that the weights prove, or after ``rounds``."""
+    lengths = np.array(sorted(pieces))
+    counts = np.array([pieces[x] for x in lengths.tolist()], float)
+    worth, bound, least, found = lengths / capacity, 0.0, np.inf, []
+    for _ in range(rounds):
+        # No sequence is worth more than the best configuration, so all pieces need at least so many.
+        bound = max(bound, counts @ worth / _most_worth(lengths, worth, capacity)[capacity])
+        used = _cover(lengths, counts, worth, capacity)
+        if (total := sum(times for _, times in used)) < least:
+            least, found = total, used
+        if least <= bound * (1 + GAP) + 1:
+            break
+        price = Counter()
+        for inside, times in used:
+            filled = sum(x * n for x, n in inside.items())
+            for x, n in inside.items():
+                price[x] += times * n * x / filled
+        worth = np.sqrt(worth * np.array([price[x] for x in lengths.tolist()]) / counts)
     return found
 
 
 def _configurations(left: Counter, capacity: int, rounds: int) -> list[tuple[Counter, int]]:
-    """Configurations and how often to use each, never more pieces than there are; takes them from ``left``."""
-    lengths = np.array(sorted(left))
-    counts = np.array([left[x] for x in lengths], float)
-    worth, covered, used = lengths / capacity, np.zeros(len(lengths)), []
-    for _ in range(rounds):
-        found = _dearest(lengths, worth, capacity)
-        amount = np.array([found[x] for x in lengths.tolist()], float)
-        step = (counts[amount > 0] / amount[amount > 0]).min()
-        share = step * amount / counts
-        covered += share
-        worth = worth * np.exp(-0.5 * share)
-        used.append((found, step))
-    scale, out = 1 / covered.max(), []
-    for found, step in used:
-        times = min(int(step * scale), *(left[x] // n for x, n in found.items()))
+    """The solution in whole sequences, never more pieces than there are; takes them from ``left``."""
+    out = []
+    for found, share in sorted(_solve(left, capacity, rounds), key=lambda x: -x[1]):
+        times = min(math.floor(share + 1e-6), *(left[x] // n for x, n in found.items()))
         if times > 0:
             out.append((found, times))
             left.subtract({x: n * times for x, n in found.items()})
@@ -97,17 +136,12 @@ def _best_fit(left: Counter, capacity: int) -> list[tuple[Counter, int]]:
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
-    """Contents (length: pieces) and number of sequences for all pieces of a histogram.
-
-    The better of the program's and plain best-fit's plan is returned.
-    """
-    whole = Counter({k: n for k, n in histogram.items() if n > 0})
-    if not whole:
+    """Contents (length: pieces) and number of sequences for all pieces of a histogram."""
+    left = Counter({k: n for k, n in histogram.items() if n > 0})
+    if not left:
         return []
-    plain, left = _best_fit(whole, capacity), Counter(whole)
     mixed = _configurations(left, capacity, rounds)
-    mixed += _best_fit(left, capacity)
-    return [(dict(inside), times) for inside, times in min(mixed, plain, key=lambda p: sum(t for _, t in p))]
+    return [(dict(inside), times) for inside, times in mixed + _best_fit(left, capacity)]
 
 
 def _places(sequences: list[tuple[dict[int, int], int]]) -> np.ndarray:

@@ -65,6 +65,12 @@ def test_plan_places_all_pieces_near_the_bound():
     assert placed == histogram and sum(times for _, times in sequences) <= bound * 1.02 + 1
 
 
+def test_plan_needs_fewer_sequences_than_best_fit_for_awkward_lengths():
+    # Full sequences are 51 + 26 + 23 and 27 + 27 + 23 + 23; best-fit begins with 51 + 27.
+    sequences = plan({51: 600, 27: 600, 26: 600, 23: 1200}, capacity=100)
+    assert sum(times for _, times in sequences) == 900
+
+
 def test_records_round_trip_and_damage_is_noticed(spark, odd_docs, no_docs, tmp_path):
     name = "byte_bpe_50k.json"
     write_records(odd_docs, f"{tmp_path}/records", tokenizer_file(name))
