@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaarspark.llm.byte_pairs import encode_and_decode
 from bazaarspark.llm.common import bound_batches, fold
 from bazaarspark.llm.fingerprints import fingerprint_with_edits
 from bazaarspark.llm.language_model import fit_bigrams, score_texts
@@ -18,6 +19,7 @@ from bazaarspark.llm.pieces import encode_and_check
 from bazaarspark.llm.quality import fit_quality
 from bazaarspark.llm.secret_scan import find_secrets
 from bazaarspark.llm.text_statistics import measured
+from bazaarspark.llm.token_alignment import align_tokens, weigh_links
 from bazaarspark.llm.token_records import read_index, write_records
 from bazaarspark.session import checkpointed, delete_at_exit, shared_work_dir
 
@@ -96,3 +98,21 @@ def language_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 1
     return score_texts(docs, fit_bigrams(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text that they give back."""
+    bound_batches(spark)
+    coded = documents(spark, source_dir).select(
+        "doc_id", encode_and_decode(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how widespread their links are."""
+    aligned = checkpointed(align_tokens(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
+    return weigh_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
