@@ -207,25 +207,29 @@ def product_specifications(products: DataFrame) -> dict[str, DataFrame]:
     Specifications are JSON text: a list of objects with ``key`` and
     ``value``, or one object whose members are the names and values (of a
     repeated name the last counts). Text is kept as stored, numbers and
-    booleans as their JSON text. Returns ``result`` and ``unreadable``: the
+    booleans as their JSON text; a list or object inside a value is written anew
+    without white space or final zeros. Returns ``result`` and ``unreadable``: the
     products whose specifications are no complete JSON value.
     """
     text = F.col("specifications")
     read = F.coalesce(is_json(text), F.lit(False))
     rows = products.select(F.col("id").alias("product_id"), "specifications", read.alias("_read"))
     # Numbers are put in quotes, or parsing would shorten 1.50 to 1.5; \G steps over whole strings.
+    # Lists and objects inside values are taken from the text without those quotes.
     quoted = F.regexp_replace(text, r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+    stored = lambda quoted, plain: F.when(quoted.rlike(r"^[\[{]"), plain).otherwise(quoted)
     start = F.regexp_extract(text, r"^\s*(.)", 1)
     listed = (rows.filter(F.col("_read") & (start == "["))
-                  .select("product_id", F.explode(F.from_json(quoted, "array<string>")).alias("_entry"))
-                  .filter(F.col("_entry").rlike(r"^\s*\{"))
-                  .select("product_id", F.from_json("_entry", "key string, value string").alias("_e"))
-                  .select("product_id", F.col("_e.key").alias("name"), F.col("_e.value").alias("value"))
+                  .select("product_id", F.explode(F.arrays_zip(F.from_json(quoted, "array<string>").alias("q"), F.from_json(text, "array<string>").alias("t"))).alias("_entry"))
+                  .filter(F.col("_entry.q").rlike(r"^\s*\{"))
+                  .select("product_id", *[F.from_json(f"_entry.{c}", "key string, value string").alias(c) for c in "qt"])
+                  .select("product_id", F.col("q.key").alias("name"), stored(F.col("q.value"), F.col("t.value")).alias("value"))
                   .filter(F.col("name").isNotNull()))
     members = (rows.filter(F.col("_read") & (start == "{"))
-                   .select("product_id", F.posexplode(F.map_entries(F.from_json(quoted, "map<string,string>"))).alias("_at", "_e"))
-                   .groupBy("product_id", F.col("_e.key").alias("name"))
-                   .agg(F.max_by(F.struct("_e.value"), "_at").alias("_last"))
+                   .select("product_id", F.posexplode(F.arrays_zip(*[F.map_entries(F.from_json(x, "map<string,string>")).alias(c)
+                                                                     for c, x in (("q", quoted), ("t", text))])).alias("_at", "_e"))
+                   .groupBy("product_id", F.col("_e.q.key").alias("name"))
+                   .agg(F.max_by(F.struct(stored(F.col("_e.q.value"), F.col("_e.t.value")).alias("value")), "_at").alias("_last"))
                    .select("product_id", "name", F.col("_last.value").alias("value")))
     return {"result": listed.unionByName(members).distinct(),
             "unreadable": rows.filter(~F.col("_read") & text.isNotNull()).select("product_id", "specifications")}

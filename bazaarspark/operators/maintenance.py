@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaarspark.session import checkpointed
 from bazaarspark.sources.constraints import DELETE_ORDER, PRODUCT_LATER_COLUMNS, REFERENCES
 from bazaarspark.sources.tables import MEDIA, SCHEMAS
 
@@ -75,7 +76,8 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame) ->
                                    F.count_if("_removed").cast("long").alias("rows_removed"),
                                    F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("values_set_null")))
         if any(r.parent == name for r in REFERENCES):
-            deleted_ids[name] = df.filter("_removed").select("id").distinct()
+            # Several tables need these ids; each must not find them again through all its parents.
+            deleted_ids[name] = checkpointed(df.filter("_removed").select("id").distinct())
         keep_cols = tables[name].columns
         out[name] = df.filter(~F.col("_removed")).select(*keep_cols)
     out["report"] = reduce(DataFrame.unionByName, report_parts)

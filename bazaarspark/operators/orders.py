@@ -16,6 +16,7 @@ from bazaarspark.functions.jsontext import is_json
 from bazaarspark.functions.money import line_amount
 from bazaarspark.functions.ranking import top_k_per_key
 from bazaarspark.functions.rules import ORDER_STATUSES, blank, confirmed, wall_clock
+from bazaarspark.session import checkpointed
 
 SHIPPING_FIELDS = ("full_name", "state", "city", "country", "address", "pincode", "phone")
 # Checkout pricing: 18% tax, free shipping from a subtotal of 50, else a flat 2.
@@ -73,10 +74,11 @@ def checkout_tables(carts: DataFrame, cart_items: DataFrame, products: DataFrame
     ``carts`` has id, buyer_id, the shipping fields, payment_intent_id and
     submitted_at; ``cart_items`` has id, cart_id, product_id and quantity. A
     cart's id becomes its order's, a cart line's id its order line's, so a
-    rerun writes the same rows. Lines freeze the catalog price, name and first
+    rerun writes the same rows. ``priced_carts`` has every cart as judged. Lines freeze the catalog price, name and first
     image ('' if none). Only carts for which the provider opened a payment get one.
     """
-    priced = price_carts(carts.withColumnRenamed("id", "cart_id"), cart_items, products)
+    # Every table needs the accepted carts.
+    priced = checkpointed(price_carts(carts.withColumnRenamed("id", "cart_id"), cart_items, products))
     ok = priced.where("reject_reason is null").withColumnRenamed("cart_id", "order_id")
     orders = ok.select(F.col("order_id").alias("id"), "buyer_id", "total_price", F.lit(TAX_RATE).cast("decimal(10,2)").alias("tax_price"),
                        "shipping_price", F.lit("Pending").alias("order_status"),
@@ -89,7 +91,7 @@ def checkout_tables(carts: DataFrame, cart_items: DataFrame, products: DataFrame
         "order_id", F.lit("Online").alias("payment_type"), F.lit("Pending").alias("payment_status"), "payment_intent_id",
         (F.col("total_price") * 100).cast("long").alias("charge_minor"))
     return {"orders": orders, "order_items": lines, "shipping_info": ok.select("order_id", *SHIPPING_FIELDS), "payments": payments,
-            "rejected_carts": priced.where("reject_reason is not null").select("cart_id", "buyer_id", "reject_reason")}
+            "priced_carts": priced, "rejected_carts": priced.where("reject_reason is not null").select("cart_id", "buyer_id", "reject_reason")}
 
 
 def bought_together(orders: DataFrame, order_items: DataFrame, k: int = 8) -> DataFrame:
@@ -190,7 +192,7 @@ def order_documents(orders: DataFrame, order_items: DataFrame, confirmed_only: b
     rows = orders.filter(confirmed()) if confirmed_only else orders
     empty = F.array().cast("array<struct<order_item_id:bigint,product_id:bigint,quantity:int,"
                            "price:decimal(10,2),image:string,title:string>>")
-    docs = (rows.select("id", "buyer_id", "total_price", "order_status", "paid_at", "created_at")
+    docs = (rows.select("id", "buyer_id", "total_price", "tax_price", "shipping_price", "order_status", "paid_at", "created_at")
                 .join(nested.withColumnRenamed("order_id", "id"), "id", "left")
                 .withColumn("order_items", F.coalesce("order_items", empty)))
     return docs.withColumn("line_count", F.size("order_items").cast("int"))

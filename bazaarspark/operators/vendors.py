@@ -255,12 +255,16 @@ def settle_payouts(payouts: DataFrame, decisions: DataFrame, sales: DataFrame) -
     payout no larger than an earlier one can claim nothing and is skipped
     before the join, which keeps the fan-out per sale small.
 
+    Decisions may carry transaction_id, notes, at and admin_id, which are
+    stamped on the payouts they decide.
+
     Returns ``payouts`` (one row per payout with the counts) and ``sales``
     (the ledger with payout status and payout id).
     """
     valid = decisions.filter(F.col("status").isin("completed", "failed"))
+    stamps = [c for c in ("transaction_id", "notes", "at", "admin_id") if c in decisions.columns]
     first = valid.groupBy("payout_id").agg(
-        F.min_by(F.struct("seq", "status"), F.col("seq")).alias("d"))
+        F.min_by(F.struct("seq", "status", *stamps), F.col("seq")).alias("d"))
     decided = (payouts.join(first, "payout_id", "left")
                       .withColumn("final_status",
                                   F.when((F.col("status") == "pending") & F.col("d").isNotNull(),
@@ -287,7 +291,9 @@ def settle_payouts(payouts: DataFrame, decisions: DataFrame, sales: DataFrame) -
                      .select("payout_id", "vendor_id", F.col("final_status").alias("status"),
                              F.coalesce("sales_marked", F.lit(0)).cast("long").alias("sales_marked"),
                              F.coalesce("earnings_marked", F.lit(0)).cast("decimal(22,2)")
-                             .alias("earnings_marked")))
+                             .alias("earnings_marked"),
+                             *[F.when(F.col("status") == "pending", F.col(f"d.{c}")).alias(
+                                 {"at": "processed_at", "admin_id": "processed_by"}.get(c, c)) for c in stamps]))
     ledger = (sales.join(claims.select("order_item_id", "paid_by"), "order_item_id", "left")
                    .withColumn("payout_status",
                                F.when(F.col("paid_by").isNotNull(), F.lit("paid")).otherwise(F.col("payout_status")))

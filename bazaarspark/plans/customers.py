@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import customers as ops
+from bazaarspark.operators.addresses import saved_addresses
+from bazaarspark.plans.publishing import published
 from bazaarspark.sources.tables import read_table
 
 
@@ -19,3 +21,8 @@ SELECT id, name, email, avatar, created_at,
        COUNT(*) OVER () AS total
 FROM users WHERE role = 'User'
 """
+
+
+def saved_addresses_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user's current addresses after the log of address changes; writes them and the ignored rows."""
+    return published(spark, "addresses", saved_addresses(read_table(spark, source_dir, "address_changes")))

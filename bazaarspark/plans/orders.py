@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import orders as ops
+from bazaarspark.operators.admissions import APPENDED
 from bazaarspark.plans.publishing import published
 from bazaarspark.sources.tables import read_table
 
@@ -19,7 +20,7 @@ WITH l AS (
   SELECT order_id, list({'order_item_id': id, 'product_id': product_id, 'quantity': quantity, 'price': price,
                          'image': image, 'title': title} ORDER BY id, product_id, quantity, price, image, title) AS items
   FROM order_items GROUP BY order_id)
-SELECT o.id, o.buyer_id, o.total_price, o.order_status, o.paid_at, o.created_at,
+SELECT o.id, o.buyer_id, o.total_price, o.tax_price, o.shipping_price, o.order_status, o.paid_at, o.created_at,
        COALESCE(l.items, []) AS order_items, CAST(len(COALESCE(l.items, [])) AS INTEGER) AS line_count
 FROM shop_orders o LEFT JOIN l ON l.order_id = o.id
 WHERE o.paid_at IS NOT NULL OR o.order_status <> 'Pending'
@@ -56,9 +57,9 @@ FROM q JOIN products p ON p.id = q.product_id
 
 
 def order_notifications_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.order_notifications(read_table(spark, source_dir, "shop_orders"),
-                                   read_table(spark, source_dir, "users"),
-                                   read_table(spark, source_dir, "order_items"))
+    """Messages on orders confirmed, shipped or delivered; each goes to the outbox once per order and kind."""
+    messages = ops.order_notifications(*(read_table(spark, source_dir, t) for t in ("shop_orders", "users", "order_items")))
+    return published(spark, "notifications", {"outbox": messages, "result": messages}, appended=APPENDED)
 
 
 ORDER_NOTIFICATIONS_SQL = """
@@ -75,7 +76,7 @@ WHERE o.order_status IN ('Processing', 'Shipped', 'Delivered')
 def _checkout(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Publish all tables that checkout writes for the accepted carts, and return one."""
     tables = ops.checkout_tables(*(read_table(spark, source_dir, t) for t in ("carts", "cart_items", "products")))
-    return published(spark, "checkout", tables | {"result": tables[table]})
+    return published(spark, "checkout", tables | {"result": tables[table]}, appended=APPENDED)
 
 
 def order_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,14 +21,15 @@ from bazaarspark.sources.tables import SCHEMAS, read_table, table_path
 ORDER_SNAPSHOT_SCHEMA = T.StructType(SCHEMAS["shop_orders"].fields + [T.StructField("month", T.DateType())])
 
 
-def published(spark: SparkSession, purpose: str, outputs: dict[str, DataFrame], result: str = "result") -> DataFrame:
+def published(spark: SparkSession, purpose: str, outputs: dict[str, DataFrame], result: str = "result",
+              appended: dict[str, list[str]] | None = None) -> DataFrame:
     """Publish a job's new tables in a folder of its own and return its ``result``.
 
     The folder lies under the shared checkpoint directory and goes when the
     application ends; ``sinks.publish_changes`` writes to a folder that stays.
     """
     target = shared_work_dir(spark, purpose)
-    out = publish_changes(outputs, target, result)
+    out = publish_changes(outputs, target, result, appended)
     delete_at_exit(spark, target)
     return out
 

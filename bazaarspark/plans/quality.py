@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import quality as ops
 from bazaarspark.plans.dashboard import AS_OF
+from bazaarspark.plans.publishing import published
 from bazaarspark.sources.constraints import KEYED_TABLES
 from bazaarspark.sources.tables import read_table
 
 
 def product_row_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.product_row_violations(read_table(spark, source_dir, "products"))
+    """Broken rules of product rows; writes the clean rows and the others with their rules."""
+    products = read_table(spark, source_dir, "products")
+    return published(spark, "product-quality", ops.split_clean(products, ops.product_rules(products)) | {"result": ops.product_row_violations(products)})
 
 
 PRODUCT_ROW_VIOLATIONS_SQL = """
@@ -39,7 +42,9 @@ SELECT id AS product_id, x.rule, x.value FROM (SELECT id, unnest(list_filter(rul
 
 
 def order_row_violations_job(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return ops.order_row_violations(read_table(spark, source_dir, "shop_orders"), as_of)
+    """Broken rules of order rows; writes the clean rows and the others with their rules."""
+    orders = read_table(spark, source_dir, "shop_orders")
+    return published(spark, "order-quality", ops.split_clean(orders, ops.order_rules(orders, as_of)) | {"result": ops.order_row_violations(orders, as_of)})
 
 
 ORDER_ROW_VIOLATIONS_SQL = """

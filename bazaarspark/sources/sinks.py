@@ -5,12 +5,18 @@ version folder and then appends one row to the table's pointer log; readers
 take the most recent pointer. A rerun therefore replaces the snapshot
 without appending to it, no path being read is ever overwritten, and a
 publication that fails before its pointer row is simply invisible.
+
+Tables that only grow are appended to instead: each batch of new rows gets a
+folder of its own and one row in the batch log, and rows whose key is stored
+already are left out, so that a job can run again on the same input.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +53,58 @@ def path_is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def publish_changes(outputs: dict[str, DataFrame], target: str, result: str = "result") -> DataFrame:
-    """Publish every table of ``outputs`` but ``result`` as a new version, and return ``result``.
+def append_new(df: DataFrame, target: str, name: str, keys: list[str]) -> str:
+    """Append the rows of ``df`` whose ``keys`` the table ``name`` doesn't hold yet, one for each key.
+
+    Rows with a NULL in a key are the same row again if all keys are equal. The
+    new rows are invisible until the batch log names their folder. One job at a
+    time may append to a table.
+    """
+    spark, batch = df.sparkSession, f"b{uuid.uuid4().hex}"
+    fresh, stored = df.dropDuplicates(keys), read_appended(spark, target, name, df.schema)
+    if stored is not None:
+        held = stored.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        fresh = fresh.join(held, functools.reduce(lambda a, b: a & b, same), "left_anti")
+    path = f"{target.rstrip('/')}/{name}/{batch}"
+    fresh.write.mode("errorifexists").parquet(path)
+    log = spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], POINTER_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{name}/_batches")
+    return path
+
+
+def read_appended(spark: SparkSession, target: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """All rows appended to a table so far; None if there was no batch."""
+    folder = f"{target.rstrip('/')}/{name}"
+    try:
+        batches = [row.version for row in spark.read.schema(POINTER_SCHEMA).parquet(f"{folder}/_batches").collect()]
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[f"{folder}/{batch}" for batch in batches])
+
+
+def publish_changes(outputs: dict[str, DataFrame], target: str, result: str = "result",
+                    appended: dict[str, list[str]] | None = None, max_parallel_tables: int = 4) -> DataFrame:
+    """Write every table of ``outputs`` but ``result`` to ``target``, and return ``result``.
 
-    Tables are replaced as a whole, so a rerun on the same input leaves the
-    same rows and appends none twice.
+    Tables named in ``appended`` get their new rows, told by the keys given
+    there; all others are replaced as a whole. Either way a rerun on the same input
+    adds no row twice. The tables are written at the same time; what several of
+    them need should be checkpointed.
     """
-    for name, table in outputs.items():
-        if name != result:
-            publish(table, target, name)
+    appended = appended or {}
+
+    def write(name: str) -> None:
+        if name in appended:
+            append_new(outputs[name], target, name, appended[name])
+        else:
+            publish(outputs[name], target, name)
+
+    with ThreadPoolExecutor(max_workers=max_parallel_tables) as pool:
+        list(pool.map(write, [name for name in outputs if name != result]))
     return outputs[result]
 
 

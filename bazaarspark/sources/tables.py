@@ -87,6 +87,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("buyer_id", _L), ("full_name", _S), ("state", _S), ("city", _S), ("country", _S), ("address", _S),
         ("pincode", _S), ("phone", _S), ("payment_intent_id", _S), ("submitted_at", _TS)),
     "cart_items": _schema(("id", _L), ("cart_id", _L), ("product_id", _L), ("quantity", _I)),
+    "address_changes": _schema(
+        ("id", _L), ("user_id", _L), ("address_id", _L), ("action", _S), ("changed_at", _TS), ("full_name", _S), ("phone", _S),
+        ("address_line1", _S), ("city", _S), ("state", _S), ("zip", _S), ("country", _S), ("is_default", _B)),
+    "record_changes": _schema(
+        ("id", _L), ("variant_id", _L), ("coupon_id", _L), ("vendor_id", _L), ("flash_sale_id", _L), ("changed_at", _TS),
+        ("changes", _S)),
 }
 
 SHOP_TABLES = tuple(SCHEMAS)
