@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarspark.operators import search as ops
+from bazaarspark.operators import search_tiers
 from bazaarspark.plans import search as plans
 from bazaarspark.sources.tables import table_path
 
@@ -56,7 +59,7 @@ class _Neg:
         return self.v == other.v
 
 
-def direct_matches(intents, products):
+def direct_matches(intents, products, k=K):
     out = set()
     for q in intents:
         patterns = [_like_regex(t) for t in q["terms"] if t]
@@ -79,7 +82,7 @@ def direct_matches(intents, products):
             tier, rows = "hard", [p for p in products if hard_ok(p)]
         else:
             continue
-        rows = sorted(rows, key=lambda p: _sort_key(p, q["sort_by"], q["sort_order"]))[:K]
+        rows = sorted(rows, key=lambda p: _sort_key(p, q["sort_by"], q["sort_order"]))[:k]
         out.update((q["query_id"], tier, i + 1, p["id"]) for i, p in enumerate(rows))
     return out
 
@@ -112,6 +115,33 @@ def test_match_intents_matches_direct_reading(matched, intents, catalog):
     assert got == direct_matches(intents, catalog)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tiers_and_full_counts_match_direct_reading(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    products = pq.read_table(table_path(source, "products")).to_pylist()
+    products = [p | {"fields": [p["name"], p["description"], p["category"], p["specifications"]]} for p in products]
+    intents = {r.query_id: r.asDict() | {"sort_by": None, "sort_order": "asc"} for r in plans.expanded_intents(spark, source).collect()}
+    found = Counter((query, tier) for query, tier, *_ in direct_matches(intents.values(), [p | {"created_at": None} for p in products], None))
+    names = {"hard_and_soft": "hard_and_soft", "soft": "soft_only", "hard": "hard_only"}
+    want = {query: ("none", 0) for query in intents} | {query: (names[tier], n) for (query, tier), n in found.items()}
+    assert {r.query_id: (r.tier, r.candidate_count) for r in plans.search_tier_summary_job(spark, source).collect()} == want
+
+
+def test_tiers_over_several_blocks_and_parts(spark, monkeypatch):
+    # Made-up catalog of more than one block of products.
+    monkeypatch.setattr(search_tiers, "SEARCHES_AT_ONCE", 1)
+    products = spark.range(1, 40_001).select("id", F.when(F.col("id") % 2 == 0, "Red lamp").otherwise("Table").alias("name"), *[
+        F.lit(None).cast("string").alias(c) for c in ("description", "category", "specifications")],
+        F.col("id").cast("decimal(7,2)").alias("price"), F.lit(None).cast("decimal(3,2)").alias("ratings"), (F.col("id") % 5).cast("int").alias("stock"))
+    rows = [(1, ["LAMP"], None, None, None, None), (2, ["lamp", "table"], 11.0, 40000.0, None, "in-stock"), (3, ["lamp"], None, None, 4.0, None),
+            (4, ["sofa"], None, 100.0, None, "later"), (5, [""], None, None, None, None), (6, None, None, None, 1.0, None), (6, None, None, None, 1.0, None)]
+    intents = spark.createDataFrame(rows, "query_id long, terms array<string>, min_price double, max_price double, min_ratings double, availability string")
+    assert {tuple(r) for r in search_tiers.search_tiers(intents, products).collect()} == {
+        (1, "hard_and_soft", 20_000), (2, "hard_and_soft", 31_992), (3, "soft_only", 20_000), (4, "hard_only", 100), (5, "none", 0), (6, "none", 0)}
+    assert search_tiers.search_tiers(intents.limit(0), products).count() == 0
+    assert {r.tier for r in search_tiers.search_tiers(intents, products.limit(0)).collect()} == {"none"}
+
+
 def _ranking(reply):
     if reply is None:
         return None
