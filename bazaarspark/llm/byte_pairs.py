@@ -189,18 +189,35 @@ class BytePairCoder(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text, four bytes each; none for a missing or empty text."""
-        texts = [self._chunks(text or "") for text in texts]
+        # White space is cut differently beside a mark, so texts with marks aren't divided.
+        whole = [self._any(text) if text and self.mark and self.mark.search(text) else None for text in texts]
+        texts = [self._chunks(text or "") if parts is None else [""] for text, parts in zip(texts, whole)]
         # The first chunk has no space before it.
-        firsts = [self._any(chunks.pop(0)) if self.space else [] for chunks in texts]
-        used = set(chain.from_iterable(texts))
+        firsts = [parts if parts is not None else self._any(chunks[0]) if self.space else [] for chunks, parts in zip(texts, whole)]
+        texts = [chunks[1:] if self.space or parts is not None else chunks for chunks, parts in zip(texts, whole)]
+        ids = self._learn(set(chain.from_iterable(texts)), {x for parts in firsts for x in parts if isinstance(x, bytes)})
+        return [b"".join(map(ids.__getitem__, first)) + b"".join(map(self.__getitem__, chunks)) for first, chunks in zip(firsts, texts)]
+
+    def _learn(self, used: set[str], others: set[bytes]) -> dict[bytes | str, bytes]:
+        """Take up all chunks that are used now; ids of their new words, of ``others`` and of all marks."""
         if len(self) > CHUNKS_KEPT:
             kept = {chunk: self[chunk] for chunk in used.intersection(self)}
             self.clear()
             self.update(kept)
         new = {chunk: self._parts(chunk) if chunk else [] for chunk in used.difference(self)}
-        ids = self._merged({x for parts in chain(new.values(), firsts) for x in parts if isinstance(x, bytes)})
+        ids = self._merged(others.union(x for parts in new.values() for x in parts if isinstance(x, bytes)))
         self.update((chunk, b"".join(map(ids.__getitem__, parts))) for chunk, parts in new.items())
-        return [b"".join(map(ids.__getitem__, first)) + b"".join(map(self.__getitem__, chunks)) for first, chunks in zip(firsts, texts)]
+        return ids
+
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks that each follow a single space, with that space where it counts. They aren't kept."""
+        parts = [self._parts(chunk) for chunk in chunks]
+        ids = self._merged({x for words in parts for x in words if isinstance(x, bytes)})
+        return [b"".join(map(ids.__getitem__, words)) for words in parts]
+
+    def ids(self, text: str) -> list[int]:
+        """Ids of one text."""
+        return np.frombuffer(self.encode([text])[0], "<u4").tolist()
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, marks included."""

@@ -79,21 +79,23 @@ def in_order_with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
     first document of the next run (after the last run: of the first).
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                       F.coalesce(F.col(key).cast("double"), F.lit(-1.7e308)).alias("order"))
+                       F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("place"))
+    # Runs are cut by rounded ids, which only decide where a run ends.
+    rows = rows.withColumn("order", F.col("place").cast("double"))
     parts = input_partitions(docs)
     cuts = sorted(set(rows.approxQuantile("order", [i / (2 * parts) for i in range(1, 2 * parts)], 0.002)))
     splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="order", outputCol="run").transform(rows)
     # One row per run goes through this window.
-    firsts = rows.groupBy("run").agg(F.min("order").alias("order"))
+    firsts = rows.groupBy("run").agg(F.min("place").alias("place"))
     turn = Window.orderBy("run")
-    firsts = firsts.select("order", F.coalesce(F.lag("run").over(turn), F.max("run").over(turn.rowsBetween(
+    firsts = firsts.select("place", F.coalesce(F.lag("run").over(turn), F.max("run").over(turn.rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing))).alias("before"))
-    return (rows.join(F.broadcast(firsts), "order", "left")
-                .select("id", "text", "order", F.explode(F.expr(
+    return (rows.join(F.broadcast(firsts), "place", "left")
+                .select("id", "text", "place", F.explode(F.expr(
                     "if(before is null, array(struct(run, false as guest)), array(struct(run, false as guest), struct(before as run, true as guest)))")).alias("to"))
-                .select("to.run", "to.guest", "order", "id", "text")
-                .repartition(parts, "run").sortWithinPartitions("run", "guest", "order", "text").drop("order"))
+                .select("to.run", "to.guest", "place", "id", "text")
+                .repartition(parts, "run").sortWithinPartitions("run", "guest", "place", "text").drop("place"))
 
 
 def fingerprint_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

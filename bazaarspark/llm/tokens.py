@@ -33,8 +33,9 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        # Such marks are recognized in texts, and words are told apart differently beside them.
+        self.special = [mark.content for mark in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self._encode(mark) for mark in ".,"}
         # Words of letters only can go to the vocabulary directly, if one of these spellings is what it expects.
         probes = ("The", "ünÄ", "été", "internationalization")
@@ -60,7 +61,8 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         if (ids := self.older.pop(word, None)) is None:
-            if self.spelling and word.isalpha():
+            # Some letters become two characters in lower case.
+            if self.spelling and word.isalpha() and (word.isascii() or word.lower().isalpha()):
                 ids = self._direct(self.spelling(word))
             elif self.spelling and word[-1:] in self.marks and word[:-1].isalpha():
                 ids = self[word[:-1]] + self.marks[word[-1]]
@@ -76,6 +78,8 @@ class WordEncoder(dict):
         """Ids of the whole text, four bytes each; none for a missing text."""
         if not text:
             return b""
+        if any(mark in text for mark in self.special):
+            return self._encode(text)
         first, *words = _WORD_START.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
         return self._encode(first) + b"".join(map(self.__getitem__, words))
 

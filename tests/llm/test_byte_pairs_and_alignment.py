@@ -20,7 +20,7 @@ from bazaarspark.session import checkpointed
 from .conftest import ODD_ROWS
 
 PIECES = "ab 'sS\n\t́<|>é漢🙂1.٣  ﬁΣİ"
-ODD_TEXTS = ["a  b   c ", " x", "a \n b", "ΣΑΣ, don't 12 x.", "<|endoftext|> a", "b<|endoftext|>C <|STARTOFTEXT|><|startoftext|>", " \x1c a\x85b c　d",
+ODD_TEXTS = ["a  b   c ", " x", "a \n b", "ΣΑΣ, don't 12 x.", "<|endoftext|> a", "b  <|endoftext|>  c", "b<|endoftext|>C <|STARTOFTEXT|><|startoftext|>", " \x1c a\x85b c　d",
              "x" * 5000, "ab" * 3000 + "'s", " ", "\n", "🙂👍🏽 it's we'LL", "<s> a </s>", "a▁b"]
 
 

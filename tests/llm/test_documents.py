@@ -164,3 +164,15 @@ def test_filter_counts_stay_within_a_level():
 @pytest.fixture(autouse=True)
 def _few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_the_next_document_follows_by_exact_ids(spark):
+    # As rounded numbers these ids are all equal.
+    ids = [(1 << 60) + n for n in range(6)]
+    docs = spark.createDataFrame([(i, f"{'zyxwvu'[n]} " * (4 + n)) for n, i in enumerate(ids)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    found = {r.doc_id: r.edited_sha256 for r in fingerprint_with_edits(docs).collect()}
+    for own, following in zip(ids, ids[1:] + ids[:1]):
+        half = len(texts[own]) // 2
+        edited = texts[own][:len(texts[own]) - half] + texts[following][:half]
+        assert found[own] == hashlib.sha256(edited.encode()).hexdigest()

@@ -19,7 +19,7 @@ from bazaarspark.llm.tokens import word_encoder
 
 from .conftest import ODD_ROWS, sentence
 
-SPACES = ["a  b   c ", " x", "a \n b", "a\n \n b\t", "ΣΑΣ, don't 12 x.", "हिन्दी भाषा", "<|endoftext|> a"]
+SPACES = ["a  b   c ", " x", "a \n b", "a\n \n b\t", "ΣΑΣ, don't 12 x.", "हिन्दी भाषा", "<|endoftext|> a", "b  <|endoftext|>  c<|endoftext|>", "İstanbul"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,7 +28,6 @@ def tokenizer_file(name: str) -> str:
 
 def library_ids(name: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
