@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import settlement
+from bazaarspark.operators.admissions import with_balances
 from bazaarspark.plans.publishing import published
 from bazaarspark.session import shared_work_dir
 from bazaarspark.sources.tables import read_table, read_tables
@@ -19,8 +20,10 @@ WEBHOOK_TABLES = ("payments", "shop_orders", "order_items", "products", "vendor_
 
 
 def parse_payment_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream.parse_payment_events(read_table(spark, source_dir, "payment_events"),
-                                       read_table(spark, source_dir, "payments"))
+    """Distinct acting events with their orders; writes the deliveries that can't be applied, with the reason."""
+    raw, payments = read_tables(spark, source_dir, "payment_events", "payments")
+    return published(spark, "payment-events", {"quarantine": stream.unusable(stream.decode_events(raw), payments),
+                                               "result": stream.parse_payment_events(raw, payments)})
 
 
 def payment_status_by_intent_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,20 +33,30 @@ def payment_status_by_intent_job(spark: SparkSession, source_dir: str) -> DataFr
         "payment_intent_id", "status", "event_count", "last_received_at")
 
 
-def payment_webhook_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def _after_webhook(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Apply the webhook stream: its output folder, the stored tables, and all tables as they are afterwards.
+
+    The latter include ``quarantine``: events that couldn't be applied, those of unknown intents among them.
+    """
     tables = {t: read_table(spark, source_dir, t) for t in WEBHOOK_TABLES}
     work = shared_work_dir(spark, "payment-webhook")
     stream.run_webhook(spark, stream.event_stream(spark, source_dir), tables, f"{work}/out", f"{work}/checkpoint")
-    return stream.webhook_result(spark, f"{work}/out", tables)
+    stream.run_dead_letters(spark, stream.event_stream(spark, source_dir), tables["payments"], f"{work}/out", f"{work}/checkpoint")
+    after = stream.webhook_snapshots(spark, f"{work}/out", tables)
+    return f"{work}/out", tables, after | {"vendor_accounts": with_balances(tables["vendor_accounts"], after["vendor_balances"]),
+                                           "quarantine": stream.read_dead_letters(spark, f"{work}/out")}
+
+
+def payment_webhook_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with an acting event and what it did to their orders; all tables that follow are published."""
+    out, tables, after = _after_webhook(spark, source_dir)
+    return published(spark, "payment-webhook-tables", after | {"result": stream.webhook_result(spark, out, tables)})
 
 
 def payment_snapshots_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, orders, stock and vendor balances after the webhook stream, each also published as a table."""
-    tables = {t: read_table(spark, source_dir, t) for t in WEBHOOK_TABLES}
-    work = shared_work_dir(spark, "payment-snapshots")
-    stream.run_webhook(spark, stream.event_stream(spark, source_dir), tables, f"{work}/out", f"{work}/checkpoint")
-    snapshots = stream.webhook_snapshots(spark, f"{work}/out", tables)
-    return published(spark, "payment-tables", snapshots | {"result": stream.changed_tables(snapshots)})
+    after = _after_webhook(spark, source_dir)[2]
+    return published(spark, "payment-tables", after | {"result": stream.changed_tables(after)})
 
 
 def webhook_dead_letters_job(spark: SparkSession, source_dir: str) -> DataFrame:
