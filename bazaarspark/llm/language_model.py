@@ -53,10 +53,10 @@ class LogFrequencyFilter:
                 np.bitwise_or.at(self.words, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
 
     @classmethod
-    def joined(cls, words: list[bytes], bits: int) -> LogFrequencyFilter:
+    def of(cls, words: np.ndarray, bits: int) -> LogFrequencyFilter:
         """One filter of 2**n parts with ``bits`` each, in the order of their ranges of 63-bit keys."""
         out = cls(np.zeros(0, np.int64), np.zeros(0), 3)
-        out.bits, out.parts, out.words = bits, len(words).bit_length() - 1, np.frombuffer(b"".join(words), np.uint8)
+        out.bits, out.parts, out.words = bits, (len(words) >> bits - 3).bit_length() - 1, words
         return out
 
     def _places(self, keys: np.ndarray, number: int):
@@ -224,7 +224,7 @@ def _ask(asked: DataFrame, model: BigramModel) -> DataFrame:
     parts, bits = model.parts, model.bits
 
     def ask(pairs: pa.Table, words: pa.Table) -> pa.Table:
-        held = LogFrequencyFilter.joined([words["words"][0].as_py()], bits)
+        held = LogFrequencyFilter.of(np.frombuffer(words["words"][0].as_py(), np.uint8), bits)
         times = held.counts(pairs["pair"].to_numpy()) * LEAST_PAIRS
         return pa.table({"pair": pairs["pair"], "times": times}).filter(pa.array(times > 0))
 
@@ -243,12 +243,19 @@ def score_texts(docs: DataFrame, model: BigramModel, key: str = "doc_id", text:
     """
     total, unseen = model.tokens, model.tokens + 0.5 * (model.distinct + 1)
     keys, counts, left_over = model.keys, np.append(model.counts, 0).astype(float), np.append(model.left_over, 1.0)
-    whole = 1 << model.parts + model.bits - 3 <= broadcast_bytes
-    held = LogFrequencyFilter.joined([r.words for r in sorted(model.filter.collect(), key=lambda r: r.part)], model.bits) if whole else None
+    whole, size = 1 << model.parts + model.bits - 3 <= broadcast_bytes, 1 << model.bits - 3
+    words = np.zeros(size << model.parts if whole else 0, np.uint8)
+    # Part by part, so that the driver holds the filter once.
+    for row in model.filter.toLocalIterator() if whole else ():
+        words[row.part * size:(row.part + 1) * size] = np.frombuffer(row.words, np.uint8)
+    told, bits = docs.sparkSession.sparkContext.broadcast((keys, counts, left_over, words)), model.bits
+    del keys, counts, left_over, words
     # A step from one word to the next is left open if a task can't know both words' counts and the pair's.
     names = ["before", "after", "pair", "n_before", "left_before", "n_after", "times"]
 
     def score(batches):
+        keys, counts, left_over, words = told.value
+        held = LogFrequencyFilter.of(words, bits) if whole else None
         numbers = _Numbers(keys)
         for batch in batches:
             codes, bounds = _rows([_tokens(x) for x in batch["text"].to_pylist()], numbers, first_end=True)
