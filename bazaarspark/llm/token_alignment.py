@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate, chain
@@ -31,7 +32,11 @@ from bazaarspark.session import checkpointed
 
 #: So many pairs of ids are told to every task, the most frequent ones; the others are joined.
 FREQUENT = 1 << 18
-CHUNKS_KEPT = 150_000
+#: Pieces of text whose groups a Python worker keeps, and texts that it takes at a time.
+CHUNKS_KEPT = 100_000
+TEXTS_AT_ONCE = 400
+#: The links of larger groups are counted, not listed.
+LISTED_LINKS = 64
 SPACE = "▁"
 #: A pair of ids is one number: the first id above these bits, the second one in them.
 ID_BITS = 20
@@ -60,15 +65,19 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 class Aligned(NamedTuple):
-    """Groups of a piece of text as text, how much they hold, and how often each pair of ids is linked."""
+    """Groups of a piece of text as text, how much they hold, its linked pairs of ids and how often each is linked, as 64-bit numbers."""
 
     groups: str
     sizes: tuple[int, int, int, int]
-    pairs: list[int]
-    times: list[int]
+    pairs: bytes
+    times: bytes
 
+    def followed_by(self, other: Aligned) -> Aligned:
+        return Aligned(f"{self.groups};{other.groups}", tuple(map(sum, zip(self.sizes, other.sizes))), self.pairs + other.pairs, self.times + other.times)
 
-NOTHING = Aligned("", (0, 0, 0, 0), [], [])
+
+NOTHING = Aligned("", (0, 0, 0, 0), b"", b"")
+ONCE = array("q", [1]).tobytes()
 
 
 class Aligner(dict):
@@ -78,38 +87,45 @@ class Aligner(dict):
         super().__init__()
         import sentencepiece
 
+        self.older: dict[str, Aligned | None] = {}
         self.first = BytePairCoder(bytes_file, marks=False)
         self.second = model = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
         self.spelled = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         # Without pieces that go on after a word's end, texts can be cut before a single space that begins a word.
         self.cut = None if any(SPACE in p.lstrip(SPACE) for p in pieces) else re.compile(r"(?<! ) (?=\S)")
-        self.names = [*map(str, range(max(len(pieces), len(self.first.spelled))))]
+        # A mark that no piece joins with the letter before it is a word of its own for both tokenizers.
+        self.joined = {two for p in pieces for two in zip(p, p[1:])}
+        self.ends = {mark: self._aligned(mark.encode(), self.first.ids(mark), [model.piece_to_id(mark)]) for mark in ".,;:!?"}
 
     def _aligned(self, text: bytes, first: list[int], second: list[int]) -> Aligned | None:
         """Groups of one piece of text; None if the tokens of one side don't spell it."""
         parts, others = [self.first.spelled[i] for i in first], [self.spelled[i] for i in second]
         if b"".join(others) != text or b"".join(parts) != text:
             return None
-        groups, links, i, j, count = [], Counter(), 0, 0, 0
+        groups, pairs, counted, i, j, count = [], array("q"), Counter(), 0, 0, 0
         cuts = (shared_cuts([*accumulate(map(len, parts))], [*accumulate(map(len, others))]) if len(first) > 1 < len(second)
                 else [(len(first), len(second))])
-        name = self.names.__getitem__
         for to_i, to_j in cuts:
             ours, theirs = first[i:to_i], second[j:to_j]
-            groups.append(f"{','.join(map(name, ours))}|{','.join(map(name, theirs))}")
-            count += len(ours) * len(theirs)
-            theirs = Counter(theirs)
-            for x, n in Counter(ours).items():
-                for y, m in theirs.items():
-                    links[x << ID_BITS | y] += n * m
+            links = len(ours) * len(theirs)
+            groups.append(f"{ours[0]}|{theirs[0]}" if links == 1 else f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
+            count += links
+            if links <= LISTED_LINKS:
+                pairs.extend([x << ID_BITS | y for x in ours for y in theirs])
+            else:
+                theirs = Counter(theirs)
+                for x, n in Counter(ours).items():
+                    for y, m in theirs.items():
+                        counted[x << ID_BITS | y] += n * m
             i, j = to_i, to_j
-        return Aligned(";".join(groups), (len(first), len(second), len(cuts), count), [*links], [*links.values()])
+        return Aligned(";".join(groups), (len(first), len(second), len(cuts), count), (pairs + array("q", counted)).tobytes(),
+                       ONCE * len(pairs) + array("q", counted.values()).tobytes())
 
     def _align(self, texts: list[str]) -> list[Aligned | None]:
         """Groups of texts that begin with the space that the second tokenizer adds by itself."""
-        first = self.first.encode(texts)
-        second = self.second.encode([text[1:] for text in texts], num_threads=1)
+        rest = [text[1:] for text in texts]
+        first, second = self.first.encode_chunks(rest), self.second.encode(rest, num_threads=1)
         return [self._aligned(text.encode(), memoryview(a).cast("I").tolist(), b) for text, a, b in zip(texts, first, second)]
 
     def chunks(self, texts: list[str | None]) -> list[list[Aligned]]:
@@ -118,11 +134,15 @@ class Aligner(dict):
         firsts = [chunks.pop(0) if chunks else "" for chunks in cut]
         used = set(chain.from_iterable(cut))
         if len(self) > CHUNKS_KEPT:
-            kept = {chunk: self[chunk] for chunk in used.intersection(self)}
+            # Chunks used since the last time stay within reach.
+            self.older = dict(self)
             self.clear()
-            self.update(kept)
-        new = [*used.difference(self)]
-        self.update(zip(new, self._align([" " + chunk for chunk in new])))
+        self.update((chunk, self.older[chunk]) for chunk in used.difference(self).intersection(self.older))
+        new = used.difference(self)
+        ended = {c for c in new if c[-1] in self.ends and c[:-1].isalpha() and (c[-2], c[-1]) not in self.joined}
+        words = [*(new - ended) | {c[:-1] for c in ended if c[:-1] not in self}]
+        self.update(zip(words, self._align([" " + word for word in words])))
+        self.update((c, word.followed_by(self.ends[c[-1]]) if (word := self[c[:-1]]) else None) for c in ended)
         begun = iter(self._align([first for first in firsts if first]))
         found = [([next(begun)] if first else []) + [self[chunk] for chunk in chunks] for first, chunks in zip(firsts, cut)]
         # Only the whole text tells whether its tokens spell it.
@@ -150,7 +170,7 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
     names = ["n_a", "n_b", "n_groups", "n_links"]
 
     def align(batches):
-        for batch in batches:
+        for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             found = aligner(bytes_file, pieces_file).chunks(batch["text"].to_pylist())
             distinct = [NOTHING, *{id(x): x for x in chain.from_iterable(found)}.values()]
             number = {id(x): n for n, x in enumerate(distinct)}
@@ -159,9 +179,8 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
             sizes = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(np.array([x.sizes for x in distinct])[at], axis=0)])
             sizes = np.diff(sizes[bounds], axis=0)
             # All links of the batch, each with its document.
-            pairs = np.fromiter(chain.from_iterable(x.pairs for x in distinct), np.int64)
-            times = np.fromiter(chain.from_iterable(x.times for x in distinct), np.int64)
-            lengths = np.array([len(x.pairs) for x in distinct])
+            pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in zip(*(x[2:] for x in distinct)))
+            lengths = np.array([len(x.pairs) // 8 for x in distinct])
             starts, many = np.cumsum(lengths) - lengths, lengths[at]
             picked = np.repeat(starts[at] - (np.cumsum(many) - many), many) + np.arange(many.sum())
             document = np.repeat(np.repeat(np.arange(len(found)), np.diff(bounds)), many)
