@@ -18,7 +18,7 @@ from bazaarspark.sources.tables import SCHEMAS
 APPENDED = {
     "new_products": ["id"], "new_variants": ["id"], "new_users": ["email"], "new_vendor_accounts": ["user_id"], "returns": ["order_id"],
     "vendor_payouts": ["vendor_id", "seq"], "orders": ["id"], "order_items": ["id"], "shipping_info": ["order_id"], "payments": ["order_id"],
-    "outbox": ["order_id", "kind"],
+    "outbox": ["order_id", "kind"], "sale_alerts": ["user_id", "product_id"],
 }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bazaarspark.functions.money import percent_of
 from bazaarspark.functions.ranking import global_position
 from bazaarspark.functions.rules import blank, wall_clock
+from bazaarspark.functions.timejoin import within_intervals
 
 
 def _at(as_of: dt.datetime):
@@ -193,20 +194,18 @@ def flash_sale_prices(flash_sales: DataFrame, products: DataFrame, as_of: dt.dat
 def flash_sale_at(probes: DataFrame, flash_sales: DataFrame, probe_key: str, time_col: str) -> DataFrame:
     """For each (product, time) probe, the active sale covering that time, both ends inclusive.
 
-    An interval join: equality on the product plus a range condition on the
-    time. Of overlapping sales the earliest ending, then the lowest id, wins.
-    Probes without a sale keep NULLs.
+    An interval join, split over time so that a product with many sales and
+    probes is spread over several tasks. Of overlapping sales the earliest
+    ending, then the lowest id, wins. Probes without a sale keep NULLs.
     """
     sales = flash_sales.filter(F.col("is_active")).select(
-        F.col("id").alias("flash_sale_id"), F.col("product_id").alias("_sale_product"),
-        "discount_percent", "start_time", "end_time")
-    cond = ((F.col("product_id") == F.col("_sale_product")) & (F.col("start_time") <= F.col(time_col))
-            & (F.col(time_col) <= F.col("end_time")))
-    winner = F.min_by(F.struct("flash_sale_id", "discount_percent", "end_time"),
-                      F.struct("end_time", "flash_sale_id"))
-    return (probes.select(probe_key, "product_id", time_col).join(sales, cond, "left")
-                  .groupBy(probe_key).agg(winner.alias("w"))
-                  .select(probe_key, "w.flash_sale_id", "w.discount_percent", "w.end_time"))
+        F.col("id").alias("flash_sale_id"), "product_id", "discount_percent", "start_time", "end_time")
+    held = within_intervals(probes.select(probe_key, "product_id", time_col), sales, "product_id", time_col, "start_time", "end_time")
+    # Every probe adds a row without a sale, which the minimum passes over.
+    found = held.select(probe_key, F.struct("end_time", "flash_sale_id", "discount_percent").alias("w"))
+    return (found.unionByName(probes.select(probe_key), allowMissingColumns=True)
+                 .groupBy(probe_key).agg(F.min("w").alias("w"))
+                 .select(probe_key, "w.flash_sale_id", "w.discount_percent", "w.end_time"))
 
 
 def admit_flash_sales(feed: DataFrame, products: DataFrame) -> DataFrame:

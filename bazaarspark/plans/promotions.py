@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarspark.operators import promotions as ops
+from bazaarspark.operators.flash_sales import flash_sale_results
 from bazaarspark.plans.dashboard import AS_OF
-from bazaarspark.sources.tables import read_table
+from bazaarspark.sources.tables import read_table, read_tables
 
 
 def coupon_status_job(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -69,3 +70,23 @@ WITH m AS (
 SELECT oi.id AS order_item_id, m.flash_sale_id, m.discount_percent, m.end_time
 FROM order_items oi LEFT JOIN m ON m.order_item_id = oi.id AND m.rn = 1
 """
+
+
+def flash_sale_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each flash sale sold, next to the equally long time just before it."""
+    return flash_sale_results(*read_tables(spark, source_dir, "flash_sales", "order_items", "shop_orders"))
+
+
+FLASH_SALE_RESULTS_SQL = """
+WITH l AS (
+  SELECT i.product_id, i.created_at, i.quantity, i.price * i.quantity AS amount
+  FROM order_items i JOIN shop_orders o ON o.id = i.order_id WHERE o.paid_at IS NOT NULL OR o.order_status <> 'Pending')
+SELECT f.id AS flash_sale_id, f.product_id,
+       CAST(COALESCE(SUM(l.quantity) FILTER (WHERE l.created_at >= f.start_time), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(l.amount) FILTER (WHERE l.created_at >= f.start_time), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(COALESCE(SUM(l.quantity) FILTER (WHERE l.created_at < f.start_time), 0) AS BIGINT) AS units_before,
+       CAST(COALESCE(SUM(l.amount) FILTER (WHERE l.created_at < f.start_time), 0) AS DECIMAL(22,2)) AS revenue_before
+FROM flash_sales f LEFT JOIN l ON l.product_id = f.product_id AND f.start_time <= f.end_time
+ AND l.created_at BETWEEN f.start_time - (f.end_time - f.start_time) AND f.end_time
+WHERE f.is_active GROUP BY f.id, f.product_id
+"""
