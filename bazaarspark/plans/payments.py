@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarspark.operators import settlement
-from bazaarspark.operators.admissions import with_balances
 from bazaarspark.plans.publishing import published
 from bazaarspark.session import shared_work_dir
 from bazaarspark.sources.tables import read_table, read_tables
@@ -33,30 +32,27 @@ def payment_status_by_intent_job(spark: SparkSession, source_dir: str) -> DataFr
         "payment_intent_id", "status", "event_count", "last_received_at")
 
 
-def _after_webhook(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame], dict[str, DataFrame]]:
-    """Apply the webhook stream: its output folder, the stored tables, and all tables as they are afterwards.
+def _after_webhook(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame]]:
+    """Apply the webhook stream: its output folder and the stored tables.
 
-    The latter include ``quarantine``: events that couldn't be applied, those of unknown intents among them.
+    The stream publishes all tables that follow after each batch; events that
+    can't be applied, those of unknown intents among them, go to quarantine.
     """
     tables = {t: read_table(spark, source_dir, t) for t in WEBHOOK_TABLES}
     work = shared_work_dir(spark, "payment-webhook")
     stream.run_webhook(spark, stream.event_stream(spark, source_dir), tables, f"{work}/out", f"{work}/checkpoint")
     stream.run_dead_letters(spark, stream.event_stream(spark, source_dir), tables["payments"], f"{work}/out", f"{work}/checkpoint")
-    after = stream.webhook_snapshots(spark, f"{work}/out", tables)
-    return f"{work}/out", tables, after | {"vendor_accounts": with_balances(tables["vendor_accounts"], after["vendor_balances"]),
-                                           "quarantine": stream.read_dead_letters(spark, f"{work}/out")}
+    return f"{work}/out", tables
 
 
 def payment_webhook_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payments with an acting event and what it did to their orders; all tables that follow are published."""
-    out, tables, after = _after_webhook(spark, source_dir)
-    return published(spark, "payment-webhook-tables", after | {"result": stream.webhook_result(spark, out, tables)})
+    """Payments with an acting event and what it did to their orders; all tables that follow are published per batch."""
+    return stream.webhook_result(spark, *_after_webhook(spark, source_dir))
 
 
 def payment_snapshots_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payments, orders, stock and vendor balances after the webhook stream, each also published as a table."""
-    after = _after_webhook(spark, source_dir)[2]
-    return published(spark, "payment-tables", after | {"result": stream.changed_tables(after)})
+    """Payments, orders, stock and vendor balances as the webhook stream published them last."""
+    return stream.changed_tables(stream.webhook_tables(spark, _after_webhook(spark, source_dir)[0]))
 
 
 def webhook_dead_letters_job(spark: SparkSession, source_dir: str) -> DataFrame:

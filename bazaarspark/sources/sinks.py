@@ -4,7 +4,8 @@ A table lives under ``<target>/<name>/``. Each publication writes a new
 version folder and then appends one row to the table's pointer log; readers
 take the most recent pointer. A rerun therefore replaces the snapshot
 without appending to it, no path being read is ever overwritten, and a
-publication that fails before its pointer row is simply invisible.
+publication that fails before its pointer row is simply invisible. Tables
+that must match are published together, under one pointer.
 
 Tables that only grow are appended to instead: each batch of new rows gets a
 folder of its own and one row in the batch log, and rows whose key is stored
@@ -16,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -35,19 +37,49 @@ def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | Non
     holding a large share of the rows is split over several tasks. File sizes
     are bounded by ``max_records_per_file``. Returns the version folder.
     """
-    version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     path = f"{target.rstrip('/')}/{name}/{version}"
     writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
     writer = writer_df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    pointer = df.sparkSession.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{name}/_pointers")
+    _log_version(df.sparkSession, f"{target.rstrip('/')}/{name}/_pointers", version)
     return path
 
 
+def publish_together(tables: dict[str, DataFrame], target: str, name: str, max_parallel_tables: int = 4) -> str:
+    """Write several tables as one new version of the set ``name`` and make them current at once.
+
+    A single pointer row switches all of them, so that readers see matching
+    tables even if a job stops between two writes. Returns the version folder.
+    """
+    version = _new_version()
+    path = f"{target.rstrip('/')}/{name}/{version}"
+    with ThreadPoolExecutor(max_workers=max_parallel_tables) as pool:
+        list(pool.map(lambda table: tables[table].write.mode("errorifexists").parquet(f"{path}/{table}"), tables))
+    _log_version(next(iter(tables.values())).sparkSession, f"{target.rstrip('/')}/{name}/_pointers", version)
+    return path
+
+
+def read_together(spark: SparkSession, target: str, name: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The named tables of the current version of a set, all from the same version."""
+    path = current_version(spark, target, name)
+    if path is None:
+        raise FileNotFoundError(f"no published version of {name} under {target}")
+    return {table: spark.read.parquet(f"{path}/{table}") for table in tables}
+
+
+def _new_version() -> str:
+    return f"v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _log_version(spark: SparkSession, log: str, version: str) -> None:
+    """Append one row to a pointer or batch log, which makes the version visible."""
+    row = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], POINTER_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(log)
+
+
 def path_is_missing(error: AnalysisException) -> bool:
     """Whether a read failed only because nothing has been written there yet."""
     return error.getCondition() == "PATH_NOT_FOUND"
@@ -68,8 +100,7 @@ def append_new(df: DataFrame, target: str, name: str, keys: list[str]) -> str:
         fresh = fresh.join(held, functools.reduce(lambda a, b: a & b, same), "left_anti")
     path = f"{target.rstrip('/')}/{name}/{batch}"
     fresh.write.mode("errorifexists").parquet(path)
-    log = spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], POINTER_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{name}/_batches")
+    _log_version(spark, f"{target.rstrip('/')}/{name}/_batches", batch)
     return path
 
 

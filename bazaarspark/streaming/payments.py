@@ -14,7 +14,7 @@ stream is split into micro-batches and of redelivery:
 
 Streams write per-batch partitions named by the batch id and overwrite only
 that partition, so a batch replayed after a failure rewrites the same files.
-Snapshots are the stored tables plus the accumulated deltas, read on demand.
+Snapshots are the stored tables plus the accumulated deltas.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ from bazaarspark.functions.jsontext import is_json
 from bazaarspark.functions.rules import wall_clock
 from bazaarspark.operators import orders as order_ops
 from bazaarspark.operators import vendors as vendor_ops
-from bazaarspark.sources.sinks import path_is_missing
+from bazaarspark.operators.admissions import with_balances
+from bazaarspark.session import checkpointed
+from bazaarspark.sources.sinks import current_version, path_is_missing, publish_together, read_together
 from bazaarspark.sources.tables import SCHEMAS
 
 SUCCEEDED = "payment_intent.succeeded"
@@ -224,12 +226,13 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
     """Apply the webhook stream to the shop tables, publishing per-batch changes.
 
     ``tables`` holds the stored payments, shop_orders, order_items, products
-    and vendor_accounts. Per batch, into partitions named by the batch id:
-    the updated intent statuses, and the orders that were Pending and whose
+    and vendor_accounts. Each batch writes, into partitions named by its id,
+    the updated intent statuses and the orders that were Pending and whose
     intent has a success, with the first success's delivery time as paid
-    time. Stock, vendor sales and balances are derived on read from the set
-    of finalized orders, so no batch reads the order lines and an order
-    touched again by later deliveries is still applied once.
+    time. It then publishes all tables that follow as one new version, which
+    ``webhook_tables`` reads. They derive from the set of finalized orders, so
+    an order touched again by later deliveries is still applied once, and a
+    batch that is repeated after a stop publishes the same tables again.
     """
     payments, orders = tables["payments"], tables["shop_orders"]
     pending = orders.filter(F.col("order_status") == "Pending").select(F.col("id").alias("order_id"))
@@ -244,27 +247,41 @@ def run_webhook(spark: SparkSession, stream: DataFrame, tables: dict[str, DataFr
                           .select("order_id", F.col("first_success_at").alias("paid_at")))
         _write_batch(finalized, f"{out_dir}/finalized", batch_id)
         batch.unpersist()
+        publish_together(webhook_snapshots(spark, out_dir, tables), out_dir, PUBLISHED)
 
     q = (intent_updates(stream).writeStream.outputMode("update").foreachBatch(publish)
                                .option("checkpointLocation", f"{checkpoint}/webhook")
                                .trigger(availableNow=True).start())
     q.awaitTermination()
+    if current_version(spark, out_dir, PUBLISHED) is None:
+        # No delivery has ever arrived: the tables are as stored.
+        publish_together(webhook_snapshots(spark, out_dir, tables), out_dir, PUBLISHED)
+
+
+PUBLISHED = "tables"
+PUBLISHED_TABLES = ("payments", "shop_orders", "products", "stock", "vendor_accounts", "vendor_sales", "intent_status")
+
+
+def webhook_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables that ``run_webhook`` published last, all after the same batch."""
+    return read_together(spark, out_dir, PUBLISHED, PUBLISHED_TABLES)
 
 
 FINALIZED_SCHEMA = "order_id bigint, paid_at timestamp_ntz"
 
 
 def webhook_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Current payments, orders, products, vendor sales and balances: stored tables plus stream changes.
+    """Current payments, orders, products, vendors and vendor sales: stored tables plus stream changes.
 
     Also ``stock`` (per product: units ordered by finalized orders, stock
     before and after, oversold units).
     """
     status = read_intent_status(spark, out_dir)
-    finalized = latest_by_key(_empty_parts(spark, f"{out_dir}/finalized", FINALIZED_SCHEMA), "order_id")
+    # Finalized orders and their sales feed several tables.
+    finalized = checkpointed(latest_by_key(_empty_parts(spark, f"{out_dir}/finalized", FINALIZED_SCHEMA), "order_id"))
     moved = (tables["shop_orders"].join(finalized.select(F.col("order_id").alias("id")), "id", "left_semi")
                                   .withColumn("order_status", F.lit("Processing")))
-    sales = vendor_ops.vendor_sales(tables["order_items"], moved, tables["products"], tables["vendor_accounts"])
+    sales = checkpointed(vendor_ops.vendor_sales(tables["order_items"], moved, tables["products"], tables["vendor_accounts"]))
     payments = (tables["payments"].join(status.select("payment_intent_id", F.col("status").alias("_s")),
                                         "payment_intent_id", "left")
                                   .withColumn("payment_status", F.coalesce("_s", "payment_status")).drop("_s"))
@@ -274,9 +291,9 @@ def webhook_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataF
                           .otherwise(F.col("order_status")))
               .withColumn("paid_at", F.coalesce("_paid", "paid_at")).drop("_paid"))
     stock = order_ops.deplete_stock(tables["products"], tables["order_items"], finalized.select("order_id"))
-    balances = vendor_ops.vendor_balances(tables["vendor_accounts"], sales)
+    vendors = with_balances(tables["vendor_accounts"], vendor_ops.vendor_balances(tables["vendor_accounts"], sales))
     return {"payments": payments, "shop_orders": orders, "products": stock["products"], "stock": stock["result"],
-            "vendor_balances": balances, "vendor_sales": sales, "intent_status": status}
+            "vendor_accounts": vendors, "vendor_sales": sales, "intent_status": status}
 
 
 def webhook_result(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -331,7 +348,7 @@ def changed_tables(snapshots: dict[str, DataFrame]) -> DataFrame:
         "payments": snapshots["payments"].select("id", "payment_status"),
         "shop_orders": snapshots["shop_orders"].select("id", "order_status", "paid_at"),
         "products": snapshots["products"].select("id", F.col("stock").cast("long").alias("stock")),
-        "vendor_accounts": snapshots["vendor_balances"].select(F.col("vendor_id").alias("id"), "pending_balance"),
+        "vendor_accounts": snapshots["vendor_accounts"].select("id", F.col("pending_balance").cast("decimal(22,2)").alias("pending_balance")),
     }
     names = ("table_name", "id", "payment_status", "order_status", "paid_at", "stock", "pending_balance")
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),

@@ -7,8 +7,10 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from bazaarspark.sources.sinks import publish_together, read_together
 from bazaarspark.sources.tables import read_table, table_path
 from bazaarspark.streaming import payments as stream
 
@@ -94,3 +96,19 @@ def test_webhook_finalizes_each_order_once(spark, sf001, tmp_path):
     assert taken == {k: v for k, v in want.items() if v > 0}
     sales = snap["vendor_sales"]
     assert sales.count() == sales.select("order_item_id").distinct().count()
+    # What the last batch published is the same, all of one version.
+    published = stream.webhook_tables(spark, out)
+    for name in stream.PUBLISHED_TABLES:
+        assert published[name].exceptAll(snap[name].select(published[name].columns)).count() == 0
+        assert published[name].count() == snap[name].count()
+
+
+def test_tables_published_together_switch_together(spark, tmp_path):
+    old = {"a": spark.range(3), "b": spark.range(3)}
+    publish_together(old, str(tmp_path), "set")
+    broken = {"a": spark.range(5), "b": spark.range(5).selectExpr("if(id = 4, raise_error('stopped'), id) as id")}
+    with pytest.raises(Exception, match="stopped"):
+        publish_together(broken, str(tmp_path), "set")
+    assert [t.count() for t in read_together(spark, str(tmp_path), "set", ["a", "b"]).values()] == [3, 3]
+    publish_together({"a": spark.range(5), "b": spark.range(5)}, str(tmp_path), "set")
+    assert [t.count() for t in read_together(spark, str(tmp_path), "set", ["a", "b"]).values()] == [5, 5]
