@@ -112,7 +112,8 @@ def byte_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_alignment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how widespread their links are."""
-    aligned = checkpointed(align_tokens(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")))
-    return weigh_links(aligned).select(
+    aligned = align_tokens(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    # The groups are only hashed here, so they needn't be stored.
+    return weigh_links(checkpointed(aligned.withColumn("groups", F.sha2("groups", 256)))).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+        F.when(F.col("n_groups") > 0, F.col("groups")).otherwise("").alias("groups_sha256"))

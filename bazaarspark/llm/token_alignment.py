@@ -15,10 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
-from array import array
-from bisect import bisect_left
-from collections import Counter
-from itertools import accumulate, chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -37,31 +34,48 @@ CHUNKS_KEPT = 100_000
 TEXTS_AT_ONCE = 400
 #: The links of larger groups are counted, not listed.
 LISTED_LINKS = 64
+#: So many ends around the middle of an interval are tried one by one, then all others at once.
+NEAR = 32
 SPACE = "▁"
 #: A pair of ids is one number: the first id above these bits, the second one in them.
 ID_BITS = 20
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Numbers of tokens of ``a`` and ``b`` before each shared cut, the end included.
+def shared_cuts(a: np.ndarray, b: np.ndarray, a_known: np.ndarray, b_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of tokens of ``a`` and ``b`` before each shared cut, ascending.
 
-    Both lists hold the ascending ends of tokens, and their last ends are equal.
+    Both arrays hold the ascending ends of tokens. ``a_known`` and ``b_known`` are
+    the cuts that are known before, in the same form, the end among them. All
+    intervals between them are divided at the same time, then all their halves.
     """
-    cuts, open_ = [], [(0, len(a), 0, len(b))]
-    while open_:
-        a_from, a_to, b_from, b_to = open_.pop()
-        middle = (a_from + a_to - 1) // 2
-        for step in range(a_to - a_from):
+    a_to, b_to, leaves = a_known, b_known, []
+    a_from, b_from = np.concatenate([[0], a_to[:-1]]), np.concatenate([[0], b_to[:-1]])
+    while len(a_to):
+        a_cut, b_cut = np.full(len(a_to), -1), np.full(len(a_to), -1)
+        middle, open_ = (a_from + a_to - 1) // 2, np.flatnonzero((a_to - a_from > 1) & (b_to - b_from > 1))
+        for step in range(NEAR):
             # Ends before the last one, from the middle outwards.
-            at = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
-            if a_from <= at < a_to - 1:
-                found = bisect_left(b, a[at], b_from, b_to)
-                if b[found] == a[at]:
-                    open_ += [(a_from, at + 1, b_from, found + 1), (at + 1, a_to, found + 1, b_to)]
-                    break
-        else:
-            cuts.append((a_to, b_to))
-    return sorted(cuts)
+            at = middle[open_] + (step + 1) // 2 * (-1 if step % 2 else 1)
+            inside = (a_from[open_] <= at) & (at < a_to[open_] - 1)
+            at = np.where(inside, at, 0)
+            found = np.searchsorted(b, a[at])
+            hit = inside & (b[found] == a[at])
+            a_cut[open_[hit]], b_cut[open_[hit]] = at[hit] + 1, found[hit] + 1
+            open_ = open_[~hit & (step + 1 < (a_to - a_from)[open_])]
+            if not len(open_):
+                break
+        for one in open_.tolist():
+            ends = a[a_from[one]:a_to[one] - 1]
+            found = np.searchsorted(b, ends)
+            shared = np.flatnonzero(b[found] == ends)
+            if len(shared):
+                nearest = shared[np.abs(shared + a_from[one] - middle[one]).argmin()]
+                a_cut[one], b_cut[one] = a_from[one] + nearest + 1, found[nearest] + 1
+        cut = a_cut >= 0
+        leaves.append((a_to[~cut], b_to[~cut]))
+        a_from, a_to = np.concatenate([a_from[cut], a_cut[cut]]), np.concatenate([a_cut[cut], a_to[cut]])
+        b_from, b_to = np.concatenate([b_from[cut], b_cut[cut]]), np.concatenate([b_cut[cut], b_to[cut]])
+    return tuple(np.sort(np.concatenate(x)) for x in zip(*leaves)) if leaves else (a_known, b_known)
 
 
 class Aligned(NamedTuple):
@@ -77,7 +91,12 @@ class Aligned(NamedTuple):
 
 
 NOTHING = Aligned("", (0, 0, 0, 0), b"", b"")
-ONCE = array("q", [1]).tobytes()
+ONCE = np.array([1], np.int64).tobytes()
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of the values before each end, from the end before it."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
 
 
 class Aligner(dict):
@@ -91,42 +110,65 @@ class Aligner(dict):
         self.first = BytePairCoder(bytes_file, marks=False)
         self.second = model = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
-        self.spelled = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        spelled = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.spelled = self.first.spelled, spelled
+        self.lengths = tuple(np.array([*map(len, x)]) for x in self.spelled)
+        numbers = range(max(map(len, self.spelled)))
+        self.written = {mark: np.array([f"{i}{mark}" for i in numbers], object) for mark in ",|;"}
+        self.digits = np.array([len(x) for x in self.written[","]])
         # Without pieces that go on after a word's end, texts can be cut before a single space that begins a word.
         self.cut = None if any(SPACE in p.lstrip(SPACE) for p in pieces) else re.compile(r"(?<! ) (?=\S)")
         # A mark that no piece joins with the letter before it is a word of its own for both tokenizers.
         self.joined = {two for p in pieces for two in zip(p, p[1:])}
-        self.ends = {mark: self._aligned(mark.encode(), self.first.ids(mark), [model.piece_to_id(mark)]) for mark in ".,;:!?"}
-
-    def _aligned(self, text: bytes, first: list[int], second: list[int]) -> Aligned | None:
-        """Groups of one piece of text; None if the tokens of one side don't spell it."""
-        parts, others = [self.first.spelled[i] for i in first], [self.spelled[i] for i in second]
-        if b"".join(others) != text or b"".join(parts) != text:
-            return None
-        groups, pairs, counted, i, j, count = [], array("q"), Counter(), 0, 0, 0
-        cuts = (shared_cuts([*accumulate(map(len, parts))], [*accumulate(map(len, others))]) if len(first) > 1 < len(second)
-                else [(len(first), len(second))])
-        for to_i, to_j in cuts:
-            ours, theirs = first[i:to_i], second[j:to_j]
-            links = len(ours) * len(theirs)
-            groups.append(f"{ours[0]}|{theirs[0]}" if links == 1 else f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
-            count += links
-            if links <= LISTED_LINKS:
-                pairs.extend([x << ID_BITS | y for x in ours for y in theirs])
-            else:
-                theirs = Counter(theirs)
-                for x, n in Counter(ours).items():
-                    for y, m in theirs.items():
-                        counted[x << ID_BITS | y] += n * m
-            i, j = to_i, to_j
-        return Aligned(";".join(groups), (len(first), len(second), len(cuts), count), (pairs + array("q", counted)).tobytes(),
-                       ONCE * len(pairs) + array("q", counted.values()).tobytes())
+        marks = ".,;:!?"
+        self.ends = dict(zip(marks, self._groups([*marks], self.first.encode_chunks([*marks]) if not self.first.space else
+                                                 self.first.encode([*marks]), [[model.piece_to_id(mark)] for mark in marks])))
+
+    def _groups(self, texts: list[str], first: list[bytes], second: list[list[int]]) -> list[Aligned | None]:
+        """Groups of pieces of text; None where the tokens of one side don't spell the piece."""
+        plain = [text.encode() for text in texts]
+        sizes = np.fromiter(map(len, plain), np.int64, len(plain))
+        ids = np.frombuffer(b"".join(first), "<u4").astype(np.int64), np.fromiter(chain.from_iterable(second), np.int64)
+        many = np.fromiter(map(len, first), np.int64, len(first)) // 4, np.fromiter(map(len, second), np.int64, len(second))
+        good = np.logical_and.reduce([_sums(length[i], np.cumsum(n)) == sizes for i, n, length in zip(ids, many, self.lengths)])
+        # Where the lengths are right, the bytes of both sides stand below those of the text.
+        letters = np.frombuffer(b"".join(compress(plain, good)), np.uint8)
+        wrong = np.zeros(len(letters), bool)
+        for i, n, spelled in zip(ids, many, self.spelled):
+            wrong |= np.frombuffer(b"".join(map(spelled.__getitem__, i[np.repeat(good, n)].tolist())), np.uint8) != letters
+        good[good] = _sums(wrong, np.cumsum(sizes[good])) == 0
+        (ours, theirs), (a_many, b_many) = (i[np.repeat(good, n)] for i, n in zip(ids, many)), (n[good] for n in many)
+        a_stops, b_stops = np.cumsum(a_many), np.cumsum(b_many)
+        a_to, b_to = shared_cuts(np.cumsum(self.lengths[0][ours]), np.cumsum(self.lengths[1][theirs]), a_stops, b_stops)
+        a_size, b_size = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+        a_from, b_from, links, stops = a_to - a_size, b_to - b_size, a_size * b_size, np.searchsorted(a_to, a_stops, "right")
+
+        # Ids as text: those of a group's first side stand behind all groups before it, those of its second side behind the first.
+        text = np.empty(len(ours) + len(theirs), object)
+        text[np.arange(len(ours)) + np.repeat(b_from, a_size)] = self.written[","][ours]
+        text[np.arange(len(theirs)) + np.repeat(a_to, b_size)] = self.written[","][theirs]
+        text[a_to - 1 + b_from], text[b_to - 1 + a_to] = self.written["|"][ours[a_to - 1]], self.written[";"][theirs[b_to - 1]]
+        text = "".join(text.tolist())
+        ends = np.cumsum(_sums(self.digits[ours], a_stops) + _sums(self.digits[theirs], b_stops)).tolist()
+
+        listed = np.where(links <= LISTED_LINKS, links, 0)
+        group = np.repeat(np.arange(len(links)), listed)
+        place = np.arange(len(group)) - np.repeat(np.cumsum(listed) - listed, listed)
+        pairs = (ours[a_from[group] + place // b_size[group]] << ID_BITS | theirs[b_from[group] + place % b_size[group]]).tobytes()
+        pair_ends = np.cumsum(8 * _sums(listed, stops)).tolist()
+        found = [Aligned(text[a:b - 1], tuple(size), pairs[c:d], ONCE * ((d - c) // 8)) for a, b, size, c, d in zip(
+            [0, *ends], ends, np.stack([a_many, b_many, np.diff(stops, prepend=0), _sums(links, stops)], axis=1).tolist(), [0, *pair_ends], pair_ends)]
+        for large in np.flatnonzero(links > LISTED_LINKS).tolist():
+            (x, n), (y, m) = (np.unique(i[a[large]:b[large]], return_counts=True) for i, a, b in ((ours, a_from, a_to), (theirs, b_from, b_to)))
+            at = int(np.searchsorted(stops, large, "right"))
+            found[at] = found[at]._replace(pairs=found[at].pairs + (x[:, None] << ID_BITS | y).tobytes(), times=found[at].times + (n[:, None] * m).tobytes())
+        spelled = iter(found)
+        return [next(spelled) if there else None for there in good.tolist()]
 
     def _align(self, texts: list[str]) -> list[Aligned | None]:
         """Groups of texts that begin with the space that the second tokenizer adds by itself."""
         rest = [text[1:] for text in texts]
-        first, second = self.first.encode_chunks(rest), self.second.encode(rest, num_threads=1)
-        return [self._aligned(text.encode(), memoryview(a).cast("I").tolist(), b) for text, a, b in zip(texts, first, second)]
+        return self._groups(texts, self.first.encode_chunks(rest), self.second.encode(rest, num_threads=1)) if texts else []
 
     def chunks(self, texts: list[str | None]) -> list[list[Aligned]]:
         """What each text consists of; nothing for a missing or empty text, and for one that a tokenizer doesn't spell."""

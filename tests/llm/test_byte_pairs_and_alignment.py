@@ -91,6 +91,10 @@ def test_alignment_equals_its_definition(spark, odd_docs, no_docs, frequent):
 def test_shared_cuts_are_all_common_ends():
     chance = random.Random(2)
     for _ in range(500):
-        last = chance.randrange(1, 60)
-        a, b = (sorted({*chance.choices(range(1, last + 1), k=chance.randrange(30)), last}) for _ in "ab")
-        assert shared_cuts(a, b) == [(a.index(end) + 1, b.index(end) + 1) for end in sorted({*a} & {*b})]
+        last = chance.choice([chance.randrange(1, 60), 900])
+        a, b = (sorted({*chance.choices(range(1, last + 1), k=chance.randrange(1 + last // 2)), last}) for _ in "ab")
+        both = sorted({*a} & {*b})
+        known = {*chance.choices(both, k=chance.randrange(3)), last}
+        before = lambda ends, cuts: np.array([ends.index(end) + 1 for end in sorted(cuts)])
+        found = shared_cuts(np.array(a), np.array(b), before(a, known), before(b, known))
+        assert [x.tolist() for x in found] == [before(a, both).tolist(), before(b, both).tolist()]
