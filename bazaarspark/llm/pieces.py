@@ -10,6 +10,7 @@ are, and that piece is taken, so ids equal those of merging step by step.
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 import struct
 
@@ -74,6 +75,29 @@ class PieceCoder(dict):
                 return parts
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
+    def _merged_by_heap(self, text: str) -> list[str]:
+        """The same for a text of any length, in a time that grows little faster than the text."""
+        parts, before, after = list(text), [*range(-1, len(text) - 1)], [*range(1, len(text)), -1]
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] >= 0 and (number := self.ids.get(both := parts[at] + parts[after[at]])) is not None:
+                heapq.heappush(waiting, (-self.scores[number], at, both))
+
+        for at in range(len(parts)):
+            offer(at)
+        while waiting:
+            _, at, both = heapq.heappop(waiting)
+            gone = after[at]
+            # An offer is void once either part has changed.
+            if parts[at] and gone >= 0 and parts[at] + parts[gone] == both:
+                parts[at], parts[gone], after[at] = both, "", after[gone]
+                if after[at] >= 0:
+                    before[after[at]] = at
+                offer(before[at])
+                offer(at)
+        return [part for part in parts if part]
+
     def _edges(self, piece: int) -> tuple[list, list]:
         if piece not in self.grown:
             self.grown[piece] = ([], [])
@@ -145,7 +169,7 @@ class PieceCoder(dict):
             self.clear()
         # Pieces of several spaces can be merged in more than one way, so words after a run of them are merged directly.
         direct = self.merges and word.startswith(2 * SPACE)
-        path = ([self.ids.get(x, x) for x in self._merged(word)] if direct else
+        path = ([self.ids.get(x, x) for x in self._merged_by_heap(word)] if direct else
                 self._merge_path(word) if self.merges else self._best_path(word))
         ids = []
         for x in path:
