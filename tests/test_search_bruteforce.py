@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarspark.operators import search as ops
-from bazaarspark.operators import search_tiers
+from bazaarspark.operators import search_candidates, search_tiers
 from bazaarspark.plans import search as plans
 from bazaarspark.sources.tables import table_path
 
@@ -180,3 +180,11 @@ def test_apply_ranking_matches_direct_reading(spark, sf001, matched):
     got = {(r.query_id, r.rank, r.product_id) for r in ops.apply_ranking(
         spark.createDataFrame(matched), spark.read.parquet(table_path(sf001, "search_queries"))).collect()}
     assert got == expected
+
+
+def test_candidates_from_several_blocks_and_parts(spark, sf001, intents, catalog, monkeypatch):
+    monkeypatch.setattr(search_candidates, "BLOCK", 64)
+    monkeypatch.setattr(search_candidates, "SEARCHES_AT_ONCE", 50)
+    found = search_candidates.candidate_lists(plans.expanded_intents(spark, sf001), spark.read.parquet(table_path(sf001, "products")), 70)
+    got = {(r.query_id, r.tier, i, product) for r in found.collect() for i, product in enumerate(r.product_ids, 1)}
+    assert got == direct_matches(intents, catalog, 70)
