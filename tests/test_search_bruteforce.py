@@ -188,3 +188,7 @@ def test_candidates_from_several_blocks_and_parts(spark, sf001, intents, catalog
     found = search_candidates.candidate_lists(plans.expanded_intents(spark, sf001), spark.read.parquet(table_path(sf001, "products")), 70)
     got = {(r.query_id, r.tier, i, product) for r in found.collect() for i, product in enumerate(r.product_ids, 1)}
     assert got == direct_matches(intents, catalog, 70)
+
+
+def test_ranking_does_not_sort_all_candidates(spark, sf001):
+    assert "row_number" not in plans.apply_ranking_job(spark, sf001)._jdf.queryExecution().toString()
