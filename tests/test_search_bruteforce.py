@@ -192,3 +192,11 @@ def test_candidates_from_several_blocks_and_parts(spark, sf001, intents, catalog
 
 def test_ranking_does_not_sort_all_candidates(spark, sf001):
     assert "row_number" not in plans.apply_ranking_job(spark, sf001)._jdf.queryExecution().toString()
+
+
+def test_intent_search_ranks_lists_as_rows(spark, sf001, matched):
+    found = plans.intent_search_job(spark, sf001)
+    assert "row_number" not in found._jdf.queryExecution().toString()
+    ranked = ops.apply_ranking(spark.createDataFrame(matched), spark.read.parquet(table_path(sf001, "search_queries")))
+    columns = ["query_id", "rank", "tier", "product_id", "price", "review_count"]
+    assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, ranked.select(columns).collect()))
