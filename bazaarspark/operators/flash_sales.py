@@ -45,8 +45,9 @@ def flash_sale_alerts(wishes: DataFrame, flash_sales: DataFrame, products: DataF
     first = F.min(F.struct(F.greatest("start_time", "added_at").alias("alert_at"), "end_time", "flash_sale_id", "discount_percent"))
     chosen = (wishes.where("added_at is not null").join(sales, "product_id").where("end_time > added_at")
                     .groupBy("user_id", "product_id").agg(first.alias("sale")))
-    return (chosen.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")), "product_id")
+    # Merged, not broadcast: their files are small next to what all users and products take in the memory of each task.
+    return (chosen.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")).hint("merge"), "product_id")
                   .join(users.select(F.col("id").alias("user_id"), F.col("email").alias("recipient_email"),
-                                     F.col("name").alias("user_name")), "user_id")
+                                     F.col("name").alias("user_name")).hint("merge"), "user_id")
                   .select("user_id", "product_id", "sale.flash_sale_id", "sale.alert_at", "recipient_email", "user_name",
                           "product_name", "sale.discount_percent", "sale.end_time"))

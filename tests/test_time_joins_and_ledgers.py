@@ -9,6 +9,7 @@ from decimal import Decimal
 from bazaarspark.functions.timejoin import latest_before, within_intervals
 from bazaarspark.operators.accounts import duplicate_accounts
 from bazaarspark.operators.conversions import listed_products
+from bazaarspark.operators.flash_sales import flash_sale_alerts
 from bazaarspark.operators.payout_ledger import payout_ledger
 from bazaarspark.sources.tables import SCHEMAS
 
@@ -107,3 +108,14 @@ def test_only_lists_of_whole_numbers_recommend_products(spark):
     replies = {"[1, 2,2]": [1, 2], "```json\n[ 3 ]\n```": [3], "[]": [], "[1.5]": None, '["1"]': None, "[1,]": None, "1": None, "": None}
     rows = spark.createDataFrame([(k,) for k in replies], "reply string").select("reply", listed_products("reply").alias("ids")).collect()
     assert {r.reply: r.ids for r in rows} == replies
+
+
+def test_sale_alerts_hold_no_whole_table_of_users_or_products(spark):
+    day = "timestamp_ntz '2025-01-01 00:00:00'"
+    wishes = spark.range(3).selectExpr("id as user_id", "id as product_id", f"{day} as added_at")
+    sales = spark.range(2).selectExpr("id", "id as product_id", "true as is_active", f"{day} as start_time",
+                                      f"{day} + interval 1 day as end_time", "cast(10 as decimal(5,2)) as discount_percent")
+    named = spark.range(3).selectExpr("id", "concat('n', id) as name", "concat(id, '@x.org') as email")
+    alerts = flash_sale_alerts(wishes, sales, named, named)
+    assert alerts._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 2
+    assert {(r.user_id, r.flash_sale_id, r.product_name, r.recipient_email) for r in alerts.collect()} == {(0, 0, "n0", "0@x.org"), (1, 1, "n1", "1@x.org")}
