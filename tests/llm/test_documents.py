@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from bazaarspark.llm.near_duplicates import near_duplicates, one_of_each, prefix
 from bazaarspark.llm.quality import fit_quality
 from bazaarspark.llm.secret_scan import find_secrets, redact
 from bazaarspark.llm.text_statistics import measured
+from bazaarspark.session import checkpoint_dir
 
 from .conftest import ODD_ROWS, documents, sentence
 
@@ -153,6 +155,22 @@ def test_pairs_of_rare_words_count_wherever_they_are_looked_up(spark):
         assert found[2].score == pytest.approx(want) and found[2].score > found[2].base_score + 5
 
 
+def test_a_divided_filter_gives_the_same_scores_and_leaves_little_on_disk(spark):
+    texts = [sentence(n, 2000) for n in range(40)]
+    docs = documents(spark, [*enumerate(texts), (None, None), (3, "")])
+    model, folder = fit_bigrams(docs), Path(checkpoint_dir(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+
+    def scores(**limits):
+        return sorted((r.doc_id is None, r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in score_texts(docs, model, **limits).collect())
+
+    whole, before = scores(), stored()
+    assert scores(broadcast_bytes=0) == whole
+    assert stored() - before < sum(map(len, texts)) / 4
+
+
 def test_filter_counts_stay_within_a_level():
     counts = np.array([1, 2, 7, 100, 12345])
     held = LogFrequencyFilter(np.arange(5), counts, bits=16)
