@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bazaarspark.functions.ranking import global_position
 from bazaarspark.functions.thetajoin import word_contains_join
-from bazaarspark.session import checkpointed
+from bazaarspark.session import briefly_checkpointed, checkpointed
 
 BLOCK = 1 << 16
 #: Searches that meet a block in one task.
@@ -110,10 +110,10 @@ def candidate_lists(intents: DataFrame, products: DataFrame, k: int) -> DataFram
     sums = [F.sum(F.col("counts")[i]).over(of_search) for i in range(3)]
     tier = F.when(sums[0] > 0, 0).when(sums[1] > 0, 1).otherwise(2)
     before = F.sum("size").over(of_search.orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
-    chosen = (checkpointed(counts).join(asked.select("search", "rising"), "search").withColumn("step", step).withColumn("tier", tier)
-              .withColumn("size", F.col("counts")[F.col("tier")]).withColumn("most", F.lit(k) - F.coalesce(before, F.lit(0)))
-              .where("size > 0 and most > 0").select("search", "block", "step", "tier", "most"))
-    chosen = checkpointed(chosen)
+    with briefly_checkpointed(counts) as counted:
+        chosen = checkpointed(counted.join(asked.select("search", "rising"), "search").withColumn("step", step).withColumn("tier", tier)
+                              .withColumn("size", F.col("counts")[F.col("tier")]).withColumn("most", F.lit(k) - F.coalesce(before, F.lit(0)))
+                              .where("size > 0 and most > 0").select("search", "block", "step", "tier", "most"))
     taken = (asked.join(chosen, "search").groupBy("field", "part", "block").cogroup(blocks)
                   .applyInArrow(_take, "search long, step long, ids array<long>")
                   .groupBy("search").agg(F.array_sort(F.collect_list(F.struct("step", "ids"))).alias("steps"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from bazaarspark.operators.orders import checkout_tables
 from bazaarspark.operators.promotions import admit_coupons
 from bazaarspark.operators.variants import admit_variants
 from bazaarspark.operators.vendors import admit_payouts, admit_vendor_applications
+from bazaarspark.session import briefly_checkpointed, checkpoint_dir
 from bazaarspark.sources.sinks import append_new, publish_changes, read_appended, read_current
 from bazaarspark.sources.tables import SCHEMAS, read_table
 
@@ -91,3 +93,11 @@ def test_order_documents_keep_all_columns(spark, sf001):
 
     assert {f.name for f in SCHEMAS["shop_orders"].fields} < {*order_documents_job(spark, sf001).columns}
     assert read_table(spark, sf001, "shop_orders").columns == [f.name for f in SCHEMAS["shop_orders"].fields]
+
+
+def test_brief_checkpoints_leave_no_files(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    with briefly_checkpointed(spark.range(100).withColumn("half", F.col("id") / 2)) as stored:
+        assert stored.agg(F.sum("half")).first()[0] == 2475 and set(folder.rglob("*.parquet")) - before
+    assert set(folder.rglob("*")) == before
