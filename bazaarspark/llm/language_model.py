@@ -178,9 +178,9 @@ def _count_pairs(texts: DataFrame, tokens: int) -> DataFrame:
             pair, first, n = np.unique(pairs, return_index=True, return_counts=True)
             before = before[first]
             ends = np.searchsorted(pair >> 63 - ranges if ranges else np.zeros(len(pair), int), np.arange(1 << ranges), "right").tolist()
-            packs = [(i, _packed(before[a:b], pair[a:b], n[a:b])) for i, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
-            for at in range(0, len(packs), 200):
-                yield _batch(["range", "counts"], *map(list, zip(*packs[at:at + 200])))
+            filled = [(i, slice(a, b)) for i, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+            for at in range(0, len(filled), 50):
+                yield _batch(["range", "counts"], *map(list, zip(*[(i, _packed(before[x], pair[x], n[x])) for i, x in filled[at:at + 50]])))
 
         for batch in batches:
             words = _rows([_tokens(x) for x in batch["text"].to_pylist()], numbers, first_end=True)[0]
