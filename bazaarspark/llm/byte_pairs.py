@@ -209,11 +209,13 @@ class BytePairCoder(dict):
         self.update((chunk, b"".join(map(ids.__getitem__, parts))) for chunk, parts in new.items())
         return ids
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Ids of chunks that each follow a single space, with that space where it counts. They aren't kept."""
-        parts = [self._parts(chunk) for chunk in chunks]
-        ids = self._merged({x for words in parts for x in words if isinstance(x, bytes)})
-        return [b"".join(map(ids.__getitem__, words)) for words in parts]
+    def encode_chunks(self, chunks: list[str], spaced: bool = True) -> list[bytes]:
+        """Ids of chunks that each follow a single space, with that space where it counts, or no space. They aren't kept."""
+        # Most chunks are one word of plain letters.
+        plain = [(self.space + self.cased(chunk)).encode() if spaced and self.cased and chunk.isascii() and chunk.isalpha() else None for chunk in chunks]
+        parts = {chunk: self._parts(chunk) if spaced else self._any(chunk) for chunk, word in zip(chunks, plain) if word is None}
+        ids = self._merged({x for words in parts.values() for x in words if isinstance(x, bytes)}.union(filter(None, plain)))
+        return [ids[word] if word else b"".join(map(ids.__getitem__, parts[chunk])) for chunk, word in zip(chunks, plain)]
 
     def ids(self, text: str) -> list[int]:
         """Ids of one text."""

@@ -9,6 +9,7 @@ that hold it anywhere in the corpus.
 
 Neither tokenizer joins a word with the space-separated one before it, so a
 text is divided at word starts first, and what is found for a word is kept.
+Marks behind a word and the first word of a line are kept by themselves.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 import functools
 import re
 from itertools import chain, compress
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,12 @@ LISTED_LINKS = 64
 #: So many ends around the middle of an interval are tried one by one, then all others at once.
 NEAR = 32
 SPACE = "▁"
+#: Letters with marks behind them, and perhaps the same again on the next line. An apostrophe may belong to the letters after it.
+WORDS = re.compile(r"(\w+)([!-&(-/:-@[-^`{-~]*)(?:(\n\w+)([!-&(-/:-@[-^`{-~]*))?")
+#: A space that begins no word.
+UNEVEN = re.compile(r" (?!\S)")
+#: A letter that is put before pieces of text which no space precedes.
+LETTER = "a"
 #: A pair of ids is one number: the first id above these bits, the second one in them.
 ID_BITS = 20
 
@@ -78,19 +84,21 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, a_known: np.ndarray, b_known: np.n
     return tuple(np.sort(np.concatenate(x)) for x in zip(*leaves)) if leaves else (a_known, b_known)
 
 
-class Aligned(NamedTuple):
-    """Groups of a piece of text as text, how much they hold, its linked pairs of ids and how often each is linked, as 64-bit numbers."""
+#: What is found for a piece of text: its groups as text, how many tokens of both sides, groups and links it has, its
+#: linked pairs of ids and how often each is linked, as 64-bit numbers. Many are kept, and Python's garbage collector
+#: goes through them again and again unless they are plain tuples without inner ones.
+Aligned = tuple[str, int, int, int, int, bytes, bytes]
+NOTHING: Aligned = ("", 0, 0, 0, 0, b"", b"")
 
-    groups: str
-    sizes: tuple[int, int, int, int]
-    pairs: bytes
-    times: bytes
 
-    def followed_by(self, other: Aligned) -> Aligned:
-        return Aligned(f"{self.groups};{other.groups}", tuple(map(sum, zip(self.sizes, other.sizes))), self.pairs + other.pairs, self.times + other.times)
+def followed(parts: list[Aligned | None]) -> Aligned | None:
+    """Pieces of text that follow each other, as one; None if one of them is missing."""
+    if None in parts:
+        return None
+    groups, *numbers, pairs, times = zip(*parts)
+    return (";".join(groups), *map(sum, numbers), b"".join(pairs), b"".join(times))
 
 
-NOTHING = Aligned("", (0, 0, 0, 0), b"", b"")
 ONCE = np.array([1], np.int64).tobytes()
 
 
@@ -118,11 +126,10 @@ class Aligner(dict):
         self.digits = np.array([len(x) for x in self.written[","]])
         # Without pieces that go on after a word's end, texts can be cut before a single space that begins a word.
         self.cut = None if any(SPACE in p.lstrip(SPACE) for p in pieces) else re.compile(r"(?<! ) (?=\S)")
-        # A mark that no piece joins with the letter before it is a word of its own for both tokenizers.
+        # Where no piece joins two characters, the second tokenizer can begin anew between them. So can the first one, beside letters.
         self.joined = {two for p in pieces for two in zip(p, p[1:])}
-        marks = ".,;:!?"
-        self.ends = dict(zip(marks, self._groups([*marks], self.first.encode_chunks([*marks]) if not self.first.space else
-                                                 self.first.encode([*marks]), [[model.piece_to_id(mark)] for mark in marks])))
+        self.divides = len(model.encode(LETTER)) == 1 and self.first.encode_chunks(["a.\nB"]) == [
+            b"".join(self.first.encode_chunks(["a"]) + self.first.encode_chunks([".", "\n", "B"], spaced=False))]
 
     def _groups(self, texts: list[str], first: list[bytes], second: list[list[int]]) -> list[Aligned | None]:
         """Groups of pieces of text; None where the tokens of one side don't spell the piece."""
@@ -155,13 +162,15 @@ class Aligner(dict):
         group = np.repeat(np.arange(len(links)), listed)
         place = np.arange(len(group)) - np.repeat(np.cumsum(listed) - listed, listed)
         pairs = (ours[a_from[group] + place // b_size[group]] << ID_BITS | theirs[b_from[group] + place % b_size[group]]).tobytes()
-        pair_ends = np.cumsum(8 * _sums(listed, stops)).tolist()
-        found = [Aligned(text[a:b - 1], tuple(size), pairs[c:d], ONCE * ((d - c) // 8)) for a, b, size, c, d in zip(
+        many_pairs = _sums(listed, stops)
+        pair_ends, once = np.cumsum(8 * many_pairs).tolist(), {8 * n: ONCE * n for n in {*many_pairs.tolist()}}
+        found = [(text[a:b - 1], *size, pairs[c:d], once[d - c]) for a, b, size, c, d in zip(
             [0, *ends], ends, np.stack([a_many, b_many, np.diff(stops, prepend=0), _sums(links, stops)], axis=1).tolist(), [0, *pair_ends], pair_ends)]
         for large in np.flatnonzero(links > LISTED_LINKS).tolist():
             (x, n), (y, m) = (np.unique(i[a[large]:b[large]], return_counts=True) for i, a, b in ((ours, a_from, a_to), (theirs, b_from, b_to)))
             at = int(np.searchsorted(stops, large, "right"))
-            found[at] = found[at]._replace(pairs=found[at].pairs + (x[:, None] << ID_BITS | y).tobytes(), times=found[at].times + (n[:, None] * m).tobytes())
+            *others, linked, times = found[at]
+            found[at] = (*others, linked + (x[:, None] << ID_BITS | y).tobytes(), times + (n[:, None] * m).tobytes())
         spelled = iter(found)
         return [next(spelled) if there else None for there in good.tolist()]
 
@@ -170,25 +179,65 @@ class Aligner(dict):
         rest = [text[1:] for text in texts]
         return self._groups(texts, self.first.encode_chunks(rest), self.second.encode(rest, num_threads=1)) if texts else []
 
-    def chunks(self, texts: list[str | None]) -> list[list[Aligned]]:
-        """What each text consists of; nothing for a missing or empty text, and for one that a tokenizer doesn't spell."""
-        cut = [self.cut.split(" " + text) if text and self.cut else [" " + text] if text else [] for text in texts]
+    def _parts(self, chunk: str) -> tuple[str, ...]:
+        """Words, marks and beginnings of lines in a chunk. All but the first have a space before them, with which no chunk begins."""
+        found = WORDS.fullmatch(chunk) if self.divides else None
+        if not found or not found[1].isalpha() or found[3] and not found[3][1:].isalpha():
+            return (chunk,)
+        first, *others = filter(None, found.groups())
+        before = first
+        for part in others:
+            if (before[-1], part[0]) in self.joined or (LETTER, part[0]) in self.joined:
+                return (chunk,)
+            before = part
+        return (first, *(" " + part for part in others))
+
+    def _recall(self, used: set[str]) -> set[str]:
+        """Take up what was found before; what is left is new."""
+        new = used.difference(self)
+        self.update((x, self.older[x]) for x in new.intersection(self.older))
+        return new.difference(self.older)
+
+    def chunks(self, texts: list[str | None]) -> tuple[list[Aligned], list[list[int]]]:
+        """Distinct pieces of all texts, and the numbers of those that each text consists of.
+
+        There are none for a missing or empty text, and for one that a tokenizer doesn't spell.
+        """
+        cut = [[] if not text else [" " + text] if not self.cut else self.cut.split(spaced) if UNEVEN.search(spaced := " " + text) else spaced.split(" ")
+               for text in texts]
         firsts = [chunks.pop(0) if chunks else "" for chunks in cut]
         used = set(chain.from_iterable(cut))
         if len(self) > CHUNKS_KEPT:
             # Chunks used since the last time stay within reach.
             self.older = dict(self)
             self.clear()
-        self.update((chunk, self.older[chunk]) for chunk in used.difference(self).intersection(self.older))
-        new = used.difference(self)
-        ended = {c for c in new if c[-1] in self.ends and c[:-1].isalpha() and (c[-2], c[-1]) not in self.joined}
-        words = [*(new - ended) | {c[:-1] for c in ended if c[:-1] not in self}]
+        new = self._recall(used)
+        parts = {chunk: several for chunk in new if not chunk.isalpha() and len(several := self._parts(chunk)) > 1}
+        new = self._recall(new.difference(parts).union(*parts.values()))
+        inner = [part[1:] for part in new if part[0] == " "]
+        words = [part for part in new if part[0] != " "]
         self.update(zip(words, self._align([" " + word for word in words])))
-        self.update((c, word.followed_by(self.ends[c[-1]]) if (word := self[c[:-1]]) else None) for c in ended)
+        if inner:
+            second = [ids[1:] for ids in self.second.encode([LETTER + part for part in inner], num_threads=1)]
+            self.update(zip([" " + part for part in inner], self._groups(inner, self.first.encode_chunks(inner, spaced=False), second)))
+        self.update((chunk, followed([self[x] for x in several])) for chunk, several in parts.items())
+
+        distinct = [NOTHING, *map(self.__getitem__, used)]
+        number = dict(zip(used, range(1, len(distinct))))
+        found = [list(map(number.__getitem__, chunks)) for chunks in cut]
+        unspelled = {n for n, x in enumerate(distinct) if x is None}
         begun = iter(self._align([first for first in firsts if first]))
-        found = [([next(begun)] if first else []) + [self[chunk] for chunk in chunks] for first, chunks in zip(firsts, cut)]
-        # Only the whole text tells whether its tokens spell it.
-        return [x if None not in x else [self._align([" " + text])[0] or NOTHING] for text, x in zip(texts, found)]
+        for at, first in enumerate(firsts):
+            begin = next(begun) if first else NOTHING
+            if begin is None or unspelled and not unspelled.isdisjoint(found[at]):
+                # Only the whole text tells whether its tokens spell it.
+                whole = self._align([" " + texts[at]])[0]
+                found[at] = [len(distinct)] if whole else []
+                distinct.append(whole or NOTHING)
+            elif first:
+                found[at].insert(0, len(distinct))
+                distinct.append(begin)
+        return [x or NOTHING for x in distinct], found
 
 
 @functools.lru_cache(maxsize=1)
@@ -213,16 +262,15 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
 
     def align(batches):
         for batch in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
-            found = aligner(bytes_file, pieces_file).chunks(batch["text"].to_pylist())
-            distinct = [NOTHING, *{id(x): x for x in chain.from_iterable(found)}.values()]
-            number = {id(x): n for n, x in enumerate(distinct)}
+            distinct, found = aligner(bytes_file, pieces_file).chunks(batch["text"].to_pylist())
+            groups, *counts, pairs, times = zip(*distinct)
             bounds = np.cumsum([0, *map(len, found)])
-            at = np.fromiter((number[id(x)] for x in chain.from_iterable(found)), np.int64, bounds[-1])
-            sizes = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(np.array([x.sizes for x in distinct])[at], axis=0)])
+            at = np.fromiter(chain.from_iterable(found), np.int64, bounds[-1])
+            sizes = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(np.array(counts, np.int64).T[at], axis=0)])
             sizes = np.diff(sizes[bounds], axis=0)
             # All links of the batch, each with its document.
-            pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in zip(*(x[2:] for x in distinct)))
-            lengths = np.array([len(x.pairs) // 8 for x in distinct])
+            lengths = np.fromiter(map(len, pairs), np.int64, len(pairs)) // 8
+            pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in (pairs, times))
             starts, many = np.cumsum(lengths) - lengths, lengths[at]
             picked = np.repeat(starts[at] - (np.cumsum(many) - many), many) + np.arange(many.sum())
             document = np.repeat(np.repeat(np.arange(len(found)), np.diff(bounds)), many)
@@ -231,7 +279,7 @@ def align_tokens(docs: DataFrame, bytes_file: str, pieces_file: str, key: str =
             np.add.at(total, where, times[picked])
             ends = np.searchsorted(linked, np.arange(len(found) + 1) << 2 * ID_BITS)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *map(pa.array, sizes.T.copy()), pa.array([";".join([x.groups for x in parts]) for parts in found], pa.string()),
+                [batch["id"], *map(pa.array, sizes.T.copy()), pa.array([";".join(map(groups.__getitem__, parts)) for parts in found], pa.string()),
                  _lists(linked & (1 << 2 * ID_BITS) - 1, ends), _lists(total, ends)], ["id", *names, "groups", "pairs", "times"])
 
     kind = docs.schema[key].dataType.simpleString()

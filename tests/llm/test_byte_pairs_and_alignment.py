@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bazaarspark.llm.byte_pairs import BytePairCoder, byte_letters, decode_ids, encode_and_decode, encode_text
-from bazaarspark.llm.token_alignment import align_tokens, shared_cuts, weigh_links
+from bazaarspark.llm.token_alignment import Aligner, align_tokens, shared_cuts, weigh_links
 from bazaarspark.session import checkpointed
 
 from .conftest import ODD_ROWS
@@ -98,3 +98,20 @@ def test_shared_cuts_are_all_common_ends():
         before = lambda ends, cuts: np.array([ends.index(end) + 1 for end in sorted(cuts)])
         found = shared_cuts(np.array(a), np.array(b), before(a, known), before(b, known))
         assert [x.tolist() for x in found] == [before(a, both).tolist(), before(b, both).tolist()]
+
+
+def test_known_words_are_not_encoded_again_beside_marks_and_line_ends(monkeypatch):
+    aligner, asked = Aligner(path("byte_bpe_50k.json"), path("piece_bpe_32k.model")), []
+    aligner.chunks(["so one two. Two"])
+    encode = aligner.first.encode_chunks
+    monkeypatch.setattr(aligner.first, "encode_chunks", lambda chunks, **how: asked.extend(chunks) or encode(chunks, **how))
+    aligner.chunks(["so one.\nAnd two%% one.\nAnd two."])
+    assert sorted(asked) == ["\nAnd", "%%"]
+
+
+def test_words_beside_marks_and_line_ends_align_as_in_the_whole_text():
+    chance = random.Random(3)
+    pieces = ["the", "Word", "été", "漢", "²", "x1", "_", "'s", "'", ".", ",", "!!", "%%%", "(", "-", "\n", "\n\n", "\t", "\x1c", " ", " ", " ", "  ", "▁"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(1, 30))) for _ in range(3000)]
+    distinct, found = Aligner(path("byte_bpe_50k.json"), path("piece_bpe_32k.model")).chunks(texts)
+    assert [";".join(distinct[n][0] for n in numbers) for numbers in found] == [row[4] for row in expected(texts)]
