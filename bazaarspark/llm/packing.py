@@ -171,8 +171,8 @@ def cut_tokens(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id"
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out = []
-            for doc, value in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.encode(value) + end
+            for doc, ids in zip(batch["id"].to_pylist(), encoder.encode_all(batch["text"])):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     length = len(own) // 4

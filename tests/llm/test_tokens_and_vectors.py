@@ -6,11 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bazaarspark.llm import tokens
 from bazaarspark.llm.neighbours import hilbert_keys, nearest_neighbours
 from bazaarspark.llm.packing import pack_documents, plan
 from bazaarspark.llm.pieces import decode_pieces, encode_and_check, encode_pieces
@@ -38,6 +40,19 @@ def test_word_by_word_equals_the_whole_text(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library_ids(name, text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_the_library_and_few_words_are_kept(name, monkeypatch):
+    # Made-up texts: dotted capitals become two characters in lower case, the second of which belongs to the mark behind it.
+    texts = [*SPACES, None, "", "Aİ. İ, b", "One!!\nTwo.\n\nThree\t\nfour", "a²! e\u0301a é\u0301.", "\u00a0 x \u2028y"]
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 50)
+    encoder = tokens.WordEncoder(tokenizer_file(name))
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts))] == [library_ids(name, t) for t in texts]
+    for at in range(0, 2000, 20):
+        encoder.encode_all(pa.array([" ".join(f"w{n}" for n in range(at, at + 20))]))
+    assert len(encoder) < 150 and encoder.encode_all(pa.array([], pa.string())) == []
+
+
 def test_packing_keeps_every_token_without_gaps(odd_docs, no_docs):
     rows = pack_documents(odd_docs, tokenizer_file("word_bpe_49k.json"), capacity=512).collect()
     ids = library_ids("word_bpe_49k.json", sentence(5, 30_000)) + [1]
