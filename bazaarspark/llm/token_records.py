@@ -66,7 +66,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, k
     @F.arrow_udf("binary")
     def record(numbers: pa.Array, texts: pa.Array) -> pa.Array:
         encoder, end = word_encoder(tokenizer), struct.pack("<I", end_id)
-        return pa.array([frame(n, encoder.encode(x) + end) for n, x in zip(numbers.to_pylist(), texts.to_pylist())], pa.binary())
+        return pa.array([frame(n, ids + end) for n, ids in zip(numbers.to_pylist(), encoder.encode_all(texts))], pa.binary())
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     (rows.repartitionByRange(input_partitions(docs), "id").sortWithinPartitions("id", "text")
